@@ -22,15 +22,18 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int = 10, rank: str | None
     return limited.withColumnRenamed("_rank", rank).select(rank, *df.columns)
 
 
-def top_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int = 1) -> DataFrame:
-    """The first ``k`` rows of every group in ``order``.
+def top_per_group(
+    df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int = 1, rank: str | None = None
+) -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, numbered in ``rank`` when it is given.
 
     Spark plans the ``row_number <= k`` filter with a per-task group limit
     ahead of the shuffle, so a large group sends only ``k`` rows per task.
     """
     groups = [group] if isinstance(group, str) else list(group)
     window = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") <= k).drop("_rn")
+    limited = df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") <= k)
+    return limited.drop("_rn") if rank is None else limited.withColumnRenamed("_rn", rank)
 
 
 def group_mean(df: DataFrame, key: str | Column, value: str, name: str = "group_mean", key_name: str | None = None) -> DataFrame:
