@@ -2,7 +2,7 @@
 
 from stratus.functions.missing import is_blank, is_missing
 from stratus.functions.numeric import bucket, ratio_half_up
-from stratus.functions.parsing import parse_decimal, parse_double, parse_int, parse_long, strip_controls
+from stratus.functions.parsing import is_blank_text, parse_double, parse_int, parse_long
 from stratus.functions.text import WHITESPACE_CLASS, path_key, split_tags, split_tokens, trim_spaces
 from stratus.functions.time import epoch_micros, grid_floor, micros_to_ts, ts_literal
 
@@ -12,9 +12,9 @@ __all__ = [
     "epoch_micros",
     "grid_floor",
     "is_blank",
+    "is_blank_text",
     "is_missing",
     "micros_to_ts",
-    "parse_decimal",
     "parse_double",
     "parse_int",
     "parse_long",
@@ -22,7 +22,6 @@ __all__ = [
     "ratio_half_up",
     "split_tags",
     "split_tokens",
-    "strip_controls",
     "trim_spaces",
     "ts_literal",
 ]

@@ -2,8 +2,10 @@
 
 Spark's ANSI casts raise on bad input and ``try_cast`` alone is not lenient in
 the right places (``'12.0'`` is not a long, ``'1e3'`` and ``'NaN'`` are
-doubles), so each parser first checks the text against the exact grammar it
-accepts and only then casts.
+doubles), so each parser extracts the exact grammar it accepts with one
+anchored regular expression and casts only what matched. Leading and trailing
+characters U+0000 to U+0020 are ignored; anything else, including an empty
+value, gives NULL.
 """
 
 from __future__ import annotations
@@ -11,37 +13,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters U+0000 to U+0020 are not part of a value.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE = r"[\x00-\x20]*"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number, optionally followed by a fraction that is dropped.
-INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+DECIMAL_TEXT = rf"^{_EDGE}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_EDGE}$"
+# A whole number, optionally followed by a fraction that is dropped; group 1 is the integer part.
+INTEGER_TEXT = rf"^{_EDGE}([+-]?[0-9]+)(?:\.[0-9]*)?{_EDGE}$"
+# Only the ignorable edge characters, or nothing at all.
+BLANK_TEXT = rf"^{_EDGE}$"
 
 _DOUBLE_MAX = 1.7976931348623157e308
 
 
-def strip_controls(col: Column | str) -> Column:
-    """Remove leading and trailing U+0000-U+0020 characters; an empty result is NULL."""
-    stripped = F.regexp_replace(F.col(col) if isinstance(col, str) else col, EDGE_CONTROLS, "")
-    return F.when(stripped != "", stripped)
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def parse_decimal(col: Column | str) -> Column:
-    """Parse a decimal number as a finite double, else NULL."""
-    text = strip_controls(col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
+def _matched(col: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(_col(col), pattern, 1), F.lit(""))
+
+
+def is_blank_text(col: Column | str) -> Column:
+    """True for NULL and for text made only of U+0000-U+0020 characters."""
+    return F.coalesce(_col(col).rlike(BLANK_TEXT), F.lit(True))
 
 
 def parse_double(col: Column | str) -> Column:
-    """A decimal number as a double; NaN, infinity and other text give NULL."""
-    return parse_decimal(col)
+    """A decimal number as a finite double; NaN, infinity, overflow and other text give NULL."""
+    value = _matched(col, DECIMAL_TEXT).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
 
 
 def parse_int(col: Column | str) -> Column:
     """A decimal number truncated toward zero to an int; NULL outside the int range."""
-    return parse_decimal(col).try_cast("int")
+    return _matched(col, DECIMAL_TEXT).try_cast("double").try_cast("int")
 
 
 def parse_long(col: Column | str) -> Column:
@@ -49,5 +53,4 @@ def parse_long(col: Column | str) -> Column:
 
     Exponents and any other text give NULL, as does a value outside bigint.
     """
-    text = strip_controls(col)
-    return F.when(text.rlike(INTEGER_PATTERN), F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint"))
+    return _matched(col, INTEGER_TEXT).try_cast("bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.missing import is_missing
 from stratus.functions.numeric import ratio_half_up
-from stratus.functions.parsing import parse_double, parse_int, parse_long, strip_controls
+from stratus.functions.parsing import is_blank_text, parse_double, parse_int, parse_long
 from stratus.operators.dedup import winner_per_key
 
 CATALOG_COLUMNS = [
@@ -150,7 +150,7 @@ def reject_reason(raw_year: Column, lo: int = YEAR_RANGE[0], hi: int = YEAR_RANG
     """Why a raw year fails the year filter: 'missing', 'unparsable', 'out_of_range', or NULL when it passes."""
     year = parse_int(raw_year)
     return (
-        F.when(strip_controls(raw_year).isNull(), F.lit("missing"))
+        F.when(is_blank_text(raw_year), F.lit("missing"))
         .when(year.isNull(), F.lit("unparsable"))
         .when(~year.between(lo, hi), F.lit("out_of_range"))
     )
