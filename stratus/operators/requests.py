@@ -26,9 +26,18 @@ def succeeded(status: Column | str = "status") -> Column:
     return F.coalesce(column.between(200, 399), F.lit(False))
 
 
+def on_path(path: str, endpoint: str) -> Column:
+    """The request path, up to the first '?', is exactly ``endpoint``.
+
+    The prefix test is implied by the exact one; it is stated separately
+    because Parquet can use it to skip row groups.
+    """
+    return F.col(path).startswith(endpoint) & (path_key(path) == endpoint)
+
+
 def is_visit(path: str = "path", status: str = "status", visit_path: str = VISIT_PATH) -> Column:
     """A successful request to the visit endpoint, matched exactly (case and trailing '/' count)."""
-    return (path_key(path) == visit_path) & F.coalesce(F.col(status) == 200, F.lit(False))
+    return on_path(path, visit_path) & (F.col(status) == 200)
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -50,10 +59,9 @@ def visits_per_pod(log: DataFrame) -> DataFrame:
 
 def outcome_tally(log: DataFrame, path: str | None = None) -> DataFrame:
     """Successful, failed and total requests per path (up to the first '?'), or for one path."""
-    requests = log.select("request_id", path_key("path").alias("path"), succeeded().alias("ok"))
     if path is not None:
-        requests = requests.where(F.col("path") == path)
-    requests = requests.distinct()
+        log = log.where(on_path("path", path))
+    requests = log.select("request_id", path_key("path").alias("path"), succeeded().alias("ok")).distinct()
     counts = [
         F.count_if("ok").alias("ok_requests"),
         F.count_if(~F.col("ok")).alias("failed_requests"),

@@ -56,10 +56,11 @@ def select_series(
 ) -> DataFrame:
     """Filter samples on their labels: equal, not equal, and regexes that must match the whole value."""
     cond = F.lit(True)
+    # Written without coalesce where possible, so that the comparison reaches the Parquet scan.
     for name, value in (eq or {}).items():
-        cond = cond & (label(name) == value)
+        cond = cond & ((F.col(name) == value) if value != "" else label(name) == "")
     for name, value in (ne or {}).items():
-        cond = cond & (label(name) != value)
+        cond = cond & ((F.col(name).isNotNull() & (F.col(name) != "")) if value == "" else label(name) != value)
     for name, pattern in (regex or {}).items():
         cond = cond & label(name).rlike(f"^(?:{pattern})$")
     for name, pattern in (not_regex or {}).items():
