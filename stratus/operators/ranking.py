@@ -60,3 +60,14 @@ def above_group_mean(
     means = group_mean(df, key, value, name="_group_mean")
     joined = df.join(means, key, "inner")
     return joined.where((F.col(support) >= at_least) & (F.col(value) > F.col("_group_mean")))
+
+
+def bucket_trend(df: DataFrame, col: str, value: str, width: int = 10, digits: int | None = 2,
+                 bucket_name: str = "decade", mean_name: str = "avg_rating") -> DataFrame:
+    """Row count and mean of ``value`` per bucket ``col - col mod width``, in bucket order.
+
+    ``digits=None`` leaves the mean unrounded. Empty buckets have no row.
+    """
+    bucketed = df.withColumn(bucket_name, (F.col(col) - F.pmod(F.col(col), F.lit(width))).cast("int"))
+    mean = F.avg(value) if digits is None else F.round(F.avg(value), digits)
+    return bucketed.groupBy(bucket_name).agg(F.count(F.lit(1)).alias("cnt"), mean.alias(mean_name)).orderBy(bucket_name)

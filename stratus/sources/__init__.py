@@ -1,6 +1,7 @@
 """Readers, writers and table maintenance."""
 
 from stratus.sources.csv import read_csv, write_csv
+from stratus.sources.datasets import preview, write_dataset
 from stratus.sources.files import list_files
 from stratus.sources.merge import merge_by_key, write_bucketed
 from stratus.sources.object_store import object_store_options
@@ -11,6 +12,7 @@ __all__ = [
     "list_files",
     "merge_by_key",
     "object_store_options",
+    "preview",
     "read_csv",
     "read_lines",
     "read_table",
@@ -18,5 +20,6 @@ __all__ = [
     "table_path",
     "write_bucketed",
     "write_csv",
+    "write_dataset",
     "write_lines",
 ]

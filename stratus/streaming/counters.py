@@ -15,6 +15,11 @@ from stratus.functions.text import path_key, split_tokens
 from stratus.operators.requests import is_visit, succeeded
 
 
+def running_count(events: DataFrame, keys: tuple[str, ...] = (), name: str = "count") -> DataFrame:
+    """A running row count per key (one total without keys); its state survives restarts via the checkpoint."""
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def visit_counter(log: DataFrame) -> DataFrame:
     """One running total, ``visits``: distinct request ids of successful visits."""
     visits = log.where(is_visit()).select("request_id").dropDuplicates(["request_id"])
