@@ -27,9 +27,13 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input came as a few unsplittable files."""
+    """Spread rows over all cores when the input is fewer multi-line files than cores.
+
+    Multi-line CSV files cannot be split, so each is read by one task; with
+    many files the scan is already parallel and no shuffle is added.
+    """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if len(df.inputFiles()) < parallelism:
         return df.repartition(parallelism)
     return df
 
