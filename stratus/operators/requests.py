@@ -82,3 +82,33 @@ def distinct_clients_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client_addr", rsd).alias("_clients")
     )
     return stats.select("hour", "upstream", "requests", F.least("_clients", "requests").alias("clients"))
+
+
+def active_backends(log: DataFrame) -> DataFrame:
+    """Per minute (UTC): distinct backend pods that served requests, and the requests they served.
+
+    Under load the autoscaler adds backend pods; this shows when they start
+    taking traffic. Requests answered without a backend are left out.
+    """
+    served = log.where(F.col("upstream").isNotNull()).select(
+        F.timestamp_micros(grid_floor(epoch_micros("ts"), 60_000_000)).alias("minute"), "upstream", "request_id"
+    ).distinct()
+    per_pod = served.groupBy("minute", "upstream").agg(F.count(F.lit(1)).alias("_requests"))
+    return per_pod.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("backends"), F.sum("_requests").cast("bigint").alias("requests")
+    )
+
+
+def latency_quantiles(log: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.95, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Per path: requests with a latency, and approximate latency quantiles (rank error about 1/accuracy).
+
+    Each quantile is a latency that occurs in the data. Columns: ``path, n``
+    and ``p50_ms``-style columns named after the quantiles.
+    """
+    requests = log.where(F.col("latency_ms").isNotNull()).select(
+        "request_id", path_key("path").alias("path"), "latency_ms"
+    ).distinct()
+    q = F.percentile_approx("latency_ms", list(quantiles), accuracy)
+    stats = requests.groupBy("path").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    names = [f"p{round(x * 100):d}_ms" for x in quantiles]
+    return stats.select("path", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])

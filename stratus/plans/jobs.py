@@ -6,6 +6,7 @@ line breaks, hence multi-line parsing) and the text as plain lines.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -20,6 +21,8 @@ from stratus.plans import catalog as q
 from stratus.sources.csv import read_csv
 from stratus.sources.text import read_lines
 
+log = logging.getLogger(__name__)
+
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw catalogue from CSV, every column as text."""
@@ -57,7 +60,9 @@ def timed_trend_from_csv(spark: SparkSession, path: str) -> tuple[list[Row], flo
     """Run the cold trend query and return its rows with the elapsed seconds of read plus aggregate."""
     started = time.perf_counter()
     rows = trend_from_csv(spark, path).collect()
-    return rows, time.perf_counter() - started
+    elapsed = time.perf_counter() - started
+    log.info("trend from %s: %d decades in %.3f s", path, len(rows), elapsed)
+    return rows, elapsed
 
 
 @dataclass
@@ -106,6 +111,7 @@ def catalog_analysis_job(spark: SparkSession, path: str, storage: StorageLevel =
     started = time.perf_counter()
     answers["decade_mean"] = q.decade_mean_of(rated).collect()
     report.decade_mean_seconds = time.perf_counter() - started
+    log.info("decade mean over the kept rated table: %.3f s", report.decade_mean_seconds)
     return report
 
 

@@ -42,3 +42,13 @@ def load_test_tally(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_clients_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct requests and estimated distinct clients per hour and backend pod."""
     return ops.distinct_clients_approx(request_log(spark, source_dir))
+
+
+def active_backends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backend pods serving traffic, and their requests, per minute."""
+    return ops.active_backends(request_log(spark, source_dir))
+
+
+def request_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile latency per path."""
+    return ops.latency_quantiles(request_log(spark, source_dir))

@@ -35,3 +35,15 @@ SELECT date_trunc('hour', ts) AS hour, upstream, count(DISTINCT request_id) AS r
        count(DISTINCT client_addr) AS clients
 FROM request_log GROUP BY 1, 2
 """
+
+ACTIVE_BACKENDS_SQL = """
+SELECT make_timestamp(epoch_us(time_bucket(INTERVAL 1 MINUTE, ts))) AS minute,
+       count(DISTINCT upstream) AS backends, count(DISTINCT request_id) AS requests
+FROM request_log WHERE upstream IS NOT NULL GROUP BY 1
+"""
+
+LATENCY_LISTS_SQL = """
+SELECT path, list(latency_ms ORDER BY latency_ms) AS latencies FROM (
+  SELECT DISTINCT request_id, split_part(path, '?', 1) AS path, latency_ms FROM request_log WHERE latency_ms IS NOT NULL) r
+GROUP BY path
+"""

@@ -70,3 +70,22 @@ def test_distinct_clients_within_bounds(spark, source_dir):
         assert row.requests == ref[2]
         assert abs(row.clients - ref[3]) <= 0.05 * ref[3]
         assert row.clients <= row.requests
+
+
+def test_active_backends(spark, source_dir):
+    actual = rows_of(rq.active_backends(spark, source_dir))
+    expected = [tuple(r) for r in duck(source_dir).execute(rsql.ACTIVE_BACKENDS_SQL).fetchall()]
+    assert_same_rows(actual, expected)
+
+
+def test_latency_quantiles_within_rank_error(spark, source_dir):
+    lists = dict(duck(source_dir).execute(rsql.LATENCY_LISTS_SQL).fetchall())
+    got = {r.path: r for r in rq.request_latency_quantiles(spark, source_dir).collect()}
+    assert set(got) == set(lists)
+    for path, values in lists.items():
+        row = got[path]
+        n = len(values)
+        assert row.n == n
+        for q, value in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and any(abs(rank - q * n) <= 0.001 * n + 1 for rank in ranks)
