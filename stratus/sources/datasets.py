@@ -15,9 +15,9 @@ def write_dataset(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write ``df`` to ``path`` as ``csv``, ``text`` or ``parquet``, replacing what was there by default.
+    """Write ``df`` to ``path`` as ``csv``, ``text`` or ``parquet``; ``mode='overwrite'`` replaces what was there.
 
     CSV keeps line breaks inside quoted fields and doubles inner quotes; text
     writes the single string column one line per row; Parquet may be

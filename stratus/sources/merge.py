@@ -24,9 +24,9 @@ def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Store ``df`` as a table partitioned by the hash bucket of ``key``, replacing ``path``."""
-    _with_bucket(df, key, buckets).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, mode: str = "errorifexists") -> None:
+    """Store ``df`` as a new table partitioned by the hash bucket of ``key``."""
+    _with_bucket(df, key, buckets).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
