@@ -149,8 +149,15 @@ def top_rated(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_rated_of(rated_catalog(spark, source_dir))
 
 
+def in_decade_order(per_decade: DataFrame) -> DataFrame:
+    """Order a per-decade result. The year filter leaves at most 11 decades, so the
+    rows are sorted in one task, with no sampling pass for a range shuffle; the
+    aggregation feeding it stays parallel up to its final step."""
+    return per_decade.coalesce(1).orderBy("decade")
+
+
 def decade_trend_of(rated: DataFrame) -> DataFrame:
-    return group_stats(with_decade(rated), "decade").orderBy("decade")
+    return in_decade_order(group_stats(with_decade(rated), "decade"))
 
 
 def decade_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,12 +166,10 @@ def decade_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decade_mean_of(rated: DataFrame) -> DataFrame:
-    return (
-        with_decade(rated)
-        .groupBy("decade")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.avg("rating_score").alias("avg_r"))
-        .orderBy("decade")
+    per_decade = with_decade(rated).groupBy("decade").agg(
+        F.count(F.lit(1)).alias("cnt"), F.avg("rating_score").alias("avg_r")
     )
+    return in_decade_order(per_decade)
 
 
 def decade_mean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,11 +49,10 @@ def trend_from_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = read_catalog_csv(spark, path).select("year", "rating_score")
     typed = cat.coerce(raw, {"year": "int", "rating_score": "double"})
     kept = cat.keep_rated(cat.keep_range(typed, "year"))
-    return (
-        kept.groupBy(bucket("year", 10).alias("decade"))
-        .agg(F.count(F.lit(1)).alias("cnt"), F.round(F.avg("rating_score"), 2).alias("avg_r"))
-        .orderBy("decade")
+    per_decade = kept.groupBy(bucket("year", 10).alias("decade")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.round(F.avg("rating_score"), 2).alias("avg_r")
     )
+    return q.in_decade_order(per_decade)
 
 
 def timed_trend_from_csv(spark: SparkSession, path: str) -> tuple[list[Row], float]:
