@@ -24,15 +24,20 @@ def trim_spaces(col: Column | str) -> Column:
 
 
 def split_tags(col: Column | str, sep: str = "/") -> Column:
-    """Split a joined tag list into trimmed, non-empty tags, keeping repeats and order."""
-    pieces = F.split(_col(col), _quote_regex(sep))
-    return F.filter(F.transform(pieces, lambda tag: F.trim(tag)), lambda tag: tag != "")
+    """Split a joined tag list into trimmed, non-empty tags, keeping repeats and order.
+
+    Spaces around separators and at the ends are removed before splitting and
+    empty pieces afterwards, using only built-in array functions (no lambdas),
+    so the expression compiles into the generated code of its stage.
+    """
+    quoted = _quote_regex(sep)
+    tidy = F.regexp_replace(F.trim(_col(col)), f" *{quoted} *", sep.replace("\\", "\\\\").replace("$", "\\$"))
+    return F.array_remove(F.split(tidy, quoted), "")
 
 
 def split_tokens(col: Column | str) -> Column:
     """Split text into maximal runs of non-white-space characters; no token is empty."""
-    pieces = F.split(_col(col), WHITESPACE_CLASS + "+")
-    return F.filter(pieces, lambda token: token != "")
+    return F.array_remove(F.split(_col(col), WHITESPACE_CLASS + "+"), "")
 
 
 def path_key(col: Column | str) -> Column:

@@ -80,13 +80,19 @@ def _valid(df: DataFrame, value: str) -> DataFrame:
 
 
 def _expand_to_instants(us: Column, start: int, end: int, window: int, step: int) -> Column:
-    """The grid instants ``t`` (aligned to ``start``) with ``us`` in ``(t - window, t]``, within ``[start, end]``."""
+    """The grid instants ``t`` (aligned to ``start``) whose window ``(t - window, t]`` holds ``us``.
+
+    A plain array of offsets rather than a lambda over a sequence, so the
+    expansion stays inside generated code. Instants outside ``[start, end]``
+    are removed by ``_keep_instants`` after the explode.
+    """
     first = us + F.pmod(F.lit(start) - us, F.lit(step))
     count = max(1, math.ceil(window / step))
-    instants = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: first + k * F.lit(step))
-    return F.filter(
-        instants, lambda t: (t - F.lit(window) < us) & (t >= F.lit(start)) & (t <= F.lit(end))
-    )
+    return F.array(*[first + F.lit(k * step) for k in range(count)])
+
+
+def _keep_instants(t: Column, us: Column, start: int, end: int, window: int) -> Column:
+    return (t - F.lit(window) < us) & (t >= F.lit(start)) & (t <= F.lit(end))
 
 
 def with_previous(
@@ -145,7 +151,7 @@ def counter_rate(
     paired = paired.withColumn("_inc", counter_increase(F.col("value"), F.col("_prev_value")))
     expanded = paired.select(
         *series, "_us", "_prev_us", "_inc", F.explode(_expand_to_instants(F.col("_us"), start_us, end_us, window_us, step_us)).alias("_t")
-    )
+    ).where(_keep_instants(F.col("_t"), F.col("_us"), start_us, end_us, window_us))
     inside = F.col("_prev_us") > F.col("_t") - F.lit(window_us)
     per_instant = expanded.groupBy(*series, "_t").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -224,7 +230,7 @@ def gauge_ranking(
         us.alias("_us"),
         F.col(value).alias("value"),
         F.explode(_expand_to_instants(us, start_us, end_us, look_us, step_us)).alias("_t"),
-    )
+    ).where(_keep_instants(F.col("_t"), F.col("_us"), start_us, end_us, look_us))
     latest = expanded.groupBy(*series, "_t").agg(F.max_by("value", "_us").alias("value"))
     sums = latest.groupBy(by, "_t").agg((F.sum("value") / F.lit(float(scale))).alias("mib"))
     ranked = top_per_group(sums, "_t", [F.col("mib").desc(), F.col(by).asc()], k, rank="rank")
