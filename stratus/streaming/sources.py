@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
     """Read table ``name`` of ``source_dir`` as a stream; new files are picked up batch by batch.
 
+    ``files_per_batch`` bounds the size of one micro-batch (``None``: every
+    file that has arrived).
+
     A table stored as a folder streams that folder. A table stored as a
     single file streams its parent folder, restricted to that file name.
     """

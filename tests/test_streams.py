@@ -52,9 +52,9 @@ def _two_stage(spark, sf, table, order_col, build, finish, parts=4):
     source = tempfile.mkdtemp(prefix="stream-src-")
     folder = run_dir(spark, f"restart-{table}")
     feed(slices[: parts // 2], os.path.join(source, f"{table}.parquet"))
-    first = finish(build(stream_table(spark, source, table)), folder)
+    first = finish(build(stream_table(spark, source, table, files_per_batch=1)), folder)
     feed(slices[parts // 2 :], os.path.join(source, f"{table}.parquet"))
-    final = finish(build(stream_table(spark, source, table)), folder)
+    final = finish(build(stream_table(spark, source, table, files_per_batch=1)), folder)
     return first, final, folder
 
 
