@@ -49,16 +49,19 @@ def above_group_mean(
     value: str,
     support: str,
     at_least: int,
+    bounded_groups: bool = False,
 ) -> DataFrame:
     """Rows with ``support >= at_least`` whose ``value`` beats the mean of their group.
 
-    The mean is taken over all rows of the group, before the support filter.
-    The means are joined back on the key; adaptive execution measures the
-    aggregated side at run time and broadcasts it only when it is small,
-    falling back to a shuffle join otherwise.
+    The mean is taken over all rows of the group, before the support filter,
+    and joined back on the key. Pass ``bounded_groups=True`` only when the
+    number of groups has a known small bound; the means are then broadcast
+    and the large side is never shuffled (a shuffle on few keys would also be
+    badly skewed). Otherwise adaptive execution measures the aggregated side
+    at run time and broadcasts it only when it is small.
     """
     means = group_mean(df, key, value, name="_group_mean")
-    joined = df.join(means, key, "inner")
+    joined = df.join(F.broadcast(means) if bounded_groups else means, key, "inner")
     return joined.where((F.col(support) >= at_least) & (F.col(value) > F.col("_group_mean")))
 
 

@@ -200,7 +200,10 @@ def top_genre_winners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def above_decade_mean_of(rated: DataFrame) -> DataFrame:
-    beats = above_group_mean(with_decade(rated), "decade", "rating_score", "rating_count", CLASSIC_VOTES)
+    # Rated rows all have a year in 1920-2025, so there are at most 11 decades to broadcast.
+    beats = above_group_mean(
+        with_decade(rated), "decade", "rating_score", "rating_count", CLASSIC_VOTES, bounded_groups=True
+    )
     return beats.select(
         "movie_id", "title", "year", "rating_score", F.round("_group_mean", 2).alias("decade_avg")
     )
