@@ -106,8 +106,10 @@ def with_previous(
     """Add ``_prev_us`` and ``_prev_value``: each sample's predecessor in its series, if within ``reach``.
 
     A sample repeated with the same timestamp is kept once. Predecessors more
-    than ``reach`` earlier may come back NULL.
+    than ``reach`` earlier may come back NULL. Chunks are at least ``reach``
+    long, so a predecessor within reach is in the same or the previous chunk.
     """
+    chunk = max(chunk, reach)
     chunk_id = F.floor(F.col(us) / F.lit(chunk))
     carried = F.col(us) >= (chunk_id + 1) * F.lit(chunk) - F.lit(reach)
     rows = samples.withColumn(
