@@ -20,7 +20,7 @@ def run_update_log(spark: SparkSession, updates: DataFrame, name: str, keys: lis
     """Run an update-mode aggregation to the end of its input and return the latest totals."""
     folder = folder or run_dir(spark, name)
     run_to_end(start_update_log(updates, f"{folder}/out", f"{folder}/checkpoint"))
-    return latest_totals(spark, f"{folder}/out", keys, values)
+    return latest_totals(spark, f"{folder}/out", keys, values, updates.schema)
 
 
 def run_append(spark: SparkSession, rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:

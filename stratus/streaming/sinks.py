@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -44,9 +46,20 @@ def start_update_log(
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest value of every key in an update log (the row from the highest batch id)."""
-    log = spark.read.parquet(path)
+def latest_totals(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The latest value of every key in an update log (the row from the highest batch id).
+
+    When no batch has been written yet, the result is empty, with ``schema``
+    (the updates' schema) when it is given.
+    """
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*keys, *values)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_latest")
     if keys:
         grouped = log.groupBy(*keys).agg(latest)

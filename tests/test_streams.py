@@ -150,3 +150,13 @@ def test_request_windows_match_batch_after_restart(spark, sf):
     assert len(same) > 0.8 * len(expected)
     for k in same:
         assert got.get(k) == expected[k], k
+
+
+def test_stream_over_an_empty_folder_gives_empty_totals(spark, sf):
+    source = tempfile.mkdtemp(prefix="empty-src-")
+    table_dir = os.path.join(source, "text_lines.parquet")
+    os.makedirs(table_dir)
+    schema = spark.read.parquet(os.path.join(sf, "text_lines.parquet")).schema
+    stream = spark.readStream.schema(schema).parquet(table_dir)
+    totals = streams.run_update_log(spark, counters.word_counts(stream), "empty", ["word"], ["cnt"])
+    assert totals.count() == 0 and totals.columns == ["word", "cnt"]
