@@ -113,3 +113,38 @@ def test_lenient_parsing(spark, text, year, score, count):
 
     row = df.select(parse_int("v"), parse_double("v"), parse_long("v")).first()
     assert tuple(row) == (year, score, count)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in cat.CATALOG_COLUMNS))
+
+
+@pytest.fixture(scope="module")
+def all_null(spark):
+    ids = [(str(i), "t", "o") + (None,) * 8 for i in range(3)]
+    return spark.createDataFrame(ids, ", ".join(f"{c} string" for c in cat.CATALOG_COLUMNS))
+
+
+def test_empty_catalogue(empty):
+    typed = cat.type_catalog(empty)
+    profile = cat.missing_profile(typed).collect()
+    assert len(profile) == 11 and all(r.missing_ratio is None for r in profile)
+    assert tuple(cat.valid_mean(typed).first()) == (0.0, 0)
+    assert tuple(cat.cleaning_audit(typed).first()) == (0, 0, 0, 0)
+    summary = cat.numeric_summary(cat.clean_catalog(typed)).collect()
+    assert [r.n for r in summary] == [0] * 5
+    assert all(r.mean is None and r.stddev is None and r.min_value is None for r in summary)
+    assert q.decade_trend_of(cat.rated_catalog(typed)).count() == 0
+    assert q.top_rated_of(cat.rated_catalog(typed)).count() == 0
+
+
+def test_all_null_catalogue(all_null):
+    typed = cat.type_catalog(all_null)
+    ratios = dict(map(tuple, cat.missing_profile(typed).collect()))
+    assert ratios["movie_id"] == 0.0 and ratios["year"] == 1.0 and ratios["summary"] == 1.0
+    assert tuple(cat.valid_mean(typed).first()) == (0.0, 0)
+    assert tuple(cat.cleaning_audit(typed).first()) == (3, 0, 3, 0)
+    reasons = {r.reason for r in cat.catalog_rejects(all_null).collect()}
+    assert reasons == {"missing"}
+    assert cat.latest_crawl(typed).count() == 3
