@@ -192,10 +192,11 @@ def latest_sample(
     """Each series' latest non-NaN sample in ``(at - lookback, at]``; labels read NULL as ''."""
     at_us, look_us = _micros(at), duration_micros(lookback)
     kept = _valid(_in_span(samples, ts, at_us, at_us, look_us), value)
+    # Two fixed-width aggregates (rather than one over a struct) keep this a hash aggregation.
     latest = kept.groupBy(*[label(c).alias(c) for c in series]).agg(
-        F.max_by(F.struct(F.col(ts).alias("ts"), F.col(value).alias("value")), F.col(ts)).alias("_s")
+        F.max(ts).alias("ts"), F.max_by(value, ts).alias("value")
     )
-    return latest.select(*series, "_s.ts", "_s.value")
+    return latest.select(*series, "ts", "value")
 
 
 def sum_by(latest: DataFrame, by: str = "pod", scale: float = MIB, name: str = "mib") -> DataFrame:

@@ -8,6 +8,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Starting points for a large cluster: many initial shuffle partitions that
+# adaptive execution coalesces to ~256 MB each, larger scan splits, skewed
+# partitions split at run time, and stream state kept in RocksDB on local disk
+# (checkpointed to the shared folder) rather than on the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "stratus", **conf: str) -> SparkSession:
     """Return a session with the settings the library's queries assume.
 
