@@ -240,3 +240,26 @@ def distinct_movies_approx(spark: SparkSession, source_dir: str, rsd: float = 0.
         F.count(F.lit(1)).alias("cleaned_rows"), F.approx_count_distinct("movie_id", rsd).alias("_ids")
     ).select("decade", "cleaned_rows", F.least("_ids", "cleaned_rows").alias("distinct_ids"))
 
+
+
+def genre_share_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each genre's share of the rated titles of its decade: ``genre, decade, cnt, titles, share``.
+
+    ``cnt`` counts the genre's rows in the decade (a title repeating a tag
+    counts each time), ``titles`` the decade's rated rows, and ``share`` is
+    ``cnt / titles`` rounded half up to 4 decimals. Shares within a decade can
+    sum above 1, as a title carries several genres.
+    """
+    rated = with_decade(rated_catalog(spark, source_dir))
+    per_genre = genre_decade_counts(rated)
+    # Rated rows all have a year in 1920-2025: at most 11 decade totals to broadcast.
+    totals = rated.groupBy("decade").agg(F.count(F.lit(1)).alias("titles"))
+    joined = per_genre.join(F.broadcast(totals), "decade")
+    return joined.select(
+        "genre", "decade", "cnt", "titles", ratio_half_up(F.col("cnt"), F.col("titles"), 4).alias("share")
+    )
+
+
+def genre_decade_counts(rated_with_decade: DataFrame) -> DataFrame:
+    exploded_rows = explode_tags(rated_with_decade, "genres", "genre")
+    return exploded_rows.groupBy("genre", "decade").agg(F.count(F.lit(1)).alias("cnt"))

@@ -208,3 +208,13 @@ WHERE year BETWEEN 1920 AND 2025 AND rating_score > 0 GROUP BY 1 ORDER BY 1
 """
 
 CLEANED_CATALOG_WRITE_SQL = f"SELECT *, (year - year % 10)::INTEGER AS decade FROM ({CLEANED_CATALOG_SQL}) c"
+
+GENRE_SHARE_BY_DECADE_SQL = f"""
+WITH r AS (SELECT *, (year - year % 10)::INTEGER AS decade FROM ({RATED_CATALOG_SQL}) x),
+t AS (SELECT decade, count(*) AS titles FROM r GROUP BY decade),
+g AS (SELECT trim(tag, ' ') AS genre, decade FROM (SELECT decade, unnest(string_split(genres, '/')) AS tag FROM r) u
+      WHERE trim(tag, ' ') <> '')
+SELECT genre, g.decade, count(*) AS cnt, any_value(titles) AS titles,
+       floor((2 * count(*) * 10000 + any_value(titles)) / (2 * any_value(titles))) / 10000.0 AS share
+FROM g JOIN t ON g.decade = t.decade GROUP BY genre, g.decade
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("above_decade_mean", q.above_decade_mean, sql.ABOVE_DECADE_MEAN_SQL, {4: 0.0100001}),
     ("classics_above_decade", q.classics_above_decade, sql.CLASSICS_ABOVE_DECADE_SQL, {5: 0.0100001}),
     ("catalog_rejects", q.catalog_rejects_frame, sql.CATALOG_REJECTS_SQL, {}),
+    ("genre_share_by_decade", q.genre_share_by_decade, sql.GENRE_SHARE_BY_DECADE_SQL, {}),
 ]
 
 
