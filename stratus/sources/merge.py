@@ -48,11 +48,13 @@ def merge_by_key(
     stored row only when it is strictly larger in ``order``; on a tie the
     stored row stays. Within the batch the same order picks one row per key.
     """
-    stored = spark.read.parquet(path)
     incoming = _with_bucket(batch, key, buckets)
-    # At most `buckets` rows, so this side is bounded whatever the data size.
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    stored_touched = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+    # At most `buckets` small integers, whatever the data size; as literals they prune
+    # the stored table to the touched bucket folders when its files are listed.
+    touched = sorted(row[0] for row in incoming.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return
+    stored_touched = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
     candidates = stored_touched.select(*incoming.columns).withColumn(_SOURCE_COLUMN, F.lit(1)).unionByName(
         incoming.withColumn(_SOURCE_COLUMN, F.lit(0))
     )
