@@ -41,9 +41,15 @@ def test_no_python_in_the_plan(spark, root, query):
         assert marker not in plan
 
 
-def test_top_n_never_sorts_everything(spark, root):
-    plan = plan_of(catalog.top_rated(spark, f"{root}/sf0.01"))
-    assert "TakeOrderedAndProject(limit=10" in plan
+@pytest.mark.parametrize(
+    "query,k",
+    [(catalog.top_rated, 10), (catalog.top_genres, 15), (catalog.top_genre_winners, 15),
+     (catalog.classics_above_decade, 10), (text.top_words, 10), (metrics.memory_dashboard_panel, 10)],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_top_n_never_sorts_everything(spark, root, query, k):
+    plan = plan_of(query(spark, f"{root}/sf0.01"))
+    assert f"TakeOrderedAndProject(limit={k}" in plan
 
 
 def test_best_per_group_limits_before_the_shuffle(spark, root):
