@@ -23,10 +23,11 @@ QUERIES = [
         "numeric_summary", "catalog_dedup", "country_stats", "director_stats", "genre_decade_stats", "genre_pairs",
         "rating_distribution", "vote_quantiles_approx", "distinct_movies_approx", "exploded_genres", "genre_stats",
         "top_genres", "top_rated", "decade_trend", "decade_mean", "best_per_genre", "top_genre_winners",
-        "above_decade_mean", "classics_above_decade")],
+        "above_decade_mean", "classics_above_decade", "genre_share_by_decade")],
     *[getattr(text, n) for n in ("tokens", "word_counts", "top_words", "distinct_words_approx", "frequent_words_approx")],
     *[getattr(requests, n) for n in ("distinct_requests", "visit_count", "visits_per_pod", "outcome_tally",
-                                      "load_test_tally", "distinct_clients_approx")],
+                                      "load_test_tally", "distinct_clients_approx", "active_backends",
+                                      "request_latency_quantiles")],
     *[getattr(metrics, n) for n in ("select_series", "counter_rate", "cpu_utilisation", "cpu_dashboard_panel",
                                      "latest_sample", "memory_dashboard_panel", "pod_memory_ranking", "counter_resets")],
     *[getattr(learning, n) for n in ("read_examples", "normalized_pixels", "pixel_statistics", "label_distribution",
