@@ -279,3 +279,14 @@ def counter_resets(
 
 def _micros(value: str | int) -> int:
     return value if isinstance(value, int) else to_micros(value)
+
+
+def mode_share(rates: DataFrame, by: str = "instance", mode: str = "mode") -> DataFrame:
+    """Each mode's share, in percent, of the summed counter rates of ``by`` at every instant.
+
+    Rates are summed over the other labels (the CPUs) first; the total per
+    ``by`` and instant is a window over at most one row per mode.
+    """
+    per_mode = rates.groupBy(by, "ts", mode).agg(F.sum("rate").alias("_rate"))
+    total = F.sum("_rate").over(Window.partitionBy(by, "ts"))
+    return per_mode.select(by, "ts", mode, (F.lit(100.0) * F.col("_rate") / total).alias("share"))

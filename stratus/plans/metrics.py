@@ -75,3 +75,8 @@ def pod_memory_ranking(spark: SparkSession, source_dir: str, start: str = SPAN_S
 def counter_resets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resets and covered time range of every CPU counter series."""
     return ops.counter_resets(cpu_samples(spark, source_dir))
+
+
+def cpu_mode_share(spark: SparkSession, source_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Share of CPU time per mode (idle, user, system, iowait, ...) per node, every 30 seconds, in percent."""
+    return ops.mode_share(ops.counter_rate(cpu_samples(spark, source_dir), start, end))

@@ -75,3 +75,9 @@ SELECT instance, job, cpu, mode, count(*) FILTER (WHERE value < pv) AS resets,
        min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS samples
 FROM p GROUP BY 1, 2, 3, 4
 """
+
+CPU_MODE_SHARE_SQL = f"""
+WITH r AS ({COUNTER_RATE_SQL}),
+m AS (SELECT instance, ts, mode, sum(rate) AS rate FROM r GROUP BY instance, ts, mode)
+SELECT instance, ts, mode, 100 * rate / sum(rate) OVER (PARTITION BY instance, ts) AS share FROM m
+"""

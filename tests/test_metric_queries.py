@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import series as ops
 from stratus.plans import metrics as m
@@ -18,6 +19,7 @@ CASES = [
     ("memory_dashboard_panel", m.memory_dashboard_panel, sql.MEMORY_DASHBOARD_PANEL_SQL, {2: 1e-6}),
     ("pod_memory_ranking", m.pod_memory_ranking, sql.POD_MEMORY_RANKING_SQL, {3: 1e-6}),
     ("counter_resets", m.counter_resets, sql.COUNTER_RESETS_SQL, {}),
+    ("cpu_mode_share", m.cpu_mode_share, sql.CPU_MODE_SHARE_SQL, {3: 1e-6}),
 ]
 
 
@@ -52,3 +54,9 @@ def test_rates_do_not_depend_on_chunking(spark, source_dir, monkeypatch):
     monkeypatch.setattr(ops, "CHUNK", "10 minutes")
     assert_same_rows(rows_of(m.counter_rate(spark, source_dir)), base, loose={5: 1e-9})
     assert_same_rows(rows_of(m.counter_resets(spark, source_dir)), rows_of(ops.counter_resets(m.cpu_samples(spark, source_dir))))
+
+
+def test_mode_shares_sum_to_100(spark, source_dir):
+    shares = m.cpu_mode_share(spark, source_dir)
+    totals = shares.groupBy("instance", "ts").agg(F.sum("share").alias("t"))
+    assert totals.where("abs(t - 100) > 1e-6").count() == 0

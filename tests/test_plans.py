@@ -29,7 +29,8 @@ QUERIES = [
                                       "load_test_tally", "distinct_clients_approx", "active_backends",
                                       "request_latency_quantiles")],
     *[getattr(metrics, n) for n in ("select_series", "counter_rate", "cpu_utilisation", "cpu_dashboard_panel",
-                                     "latest_sample", "memory_dashboard_panel", "pod_memory_ranking", "counter_resets")],
+                                     "latest_sample", "memory_dashboard_panel", "pod_memory_ranking", "counter_resets",
+                                     "cpu_mode_share")],
     *[getattr(learning, n) for n in ("read_examples", "normalized_pixels", "pixel_statistics", "label_distribution",
                                       "epoch_batches")],
 ]
