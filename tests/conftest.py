@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from stratus.session import shared_dir
+
 TABLES = ["movie_catalog", "text_lines", "cpu_samples", "mem_samples", "request_log", "digit_images"]
 
 
@@ -23,7 +24,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="stratus-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("stratus-tests")
@@ -31,11 +31,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", checkpoints)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # The configured shared folder is used as is; only when none is set does the library make its own.
+    shared_dir(session)
     yield session
     session.stop()
 
