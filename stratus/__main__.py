@@ -38,8 +38,13 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     q.add_argument("source_dir")
     q.add_argument("--out", help="write the rows as Parquet here instead of showing them")
     q.add_argument("--rows", type=int, default=50)
-    for command in ("catalog-analysis", "trend", "word-count"):
-        sub.add_parser(command).add_argument("path")
+    helps = {
+        "catalog-analysis": "type, profile, clean and answer the catalogue questions from a CSV folder",
+        "trend": "time the cold per-decade trend query over a catalogue CSV folder",
+        "word-count": "the ten most frequent words of a text folder",
+    }
+    for command, text in helps.items():
+        sub.add_parser(command, help=text).add_argument("path")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
