@@ -22,3 +22,16 @@ def test_query_command_writes_parquet(spark, root, tmp_path):
 def test_unknown_query_is_an_error():
     with pytest.raises(SystemExit):
         find_query("no_such_query")
+
+
+def test_trend_and_word_count_commands(spark, root, tmp_path, capsys):
+    from stratus.plans.catalog import raw_catalog
+    from stratus.plans.text import lines
+    from stratus.sources import write_csv, write_lines
+
+    write_csv(raw_catalog(spark, f"{root}/sf0.001"), str(tmp_path / "catalog"))
+    write_lines(lines(spark, f"{root}/sf0.001"), str(tmp_path / "text"))
+    main(["trend", str(tmp_path / "catalog")], spark=spark)
+    assert "read and aggregate" in capsys.readouterr().out
+    main(["word-count", str(tmp_path / "text")], spark=spark)
+    assert len(capsys.readouterr().out.strip().splitlines()) == 10
