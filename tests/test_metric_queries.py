@@ -60,3 +60,18 @@ def test_mode_shares_sum_to_100(spark, source_dir):
     shares = m.cpu_mode_share(spark, source_dir)
     totals = shares.groupBy("instance", "ts").agg(F.sum("share").alias("t"))
     assert totals.where("abs(t - 100) > 1e-6").count() == 0
+
+
+def test_mode_share_from_known_rates(spark):
+    from datetime import datetime
+
+    t = datetime(2026, 1, 1, 0, 0, 30)
+    # Made-up rates for one node with two CPUs.
+    rates = spark.createDataFrame(
+        [("n", "j", "0", "idle", t, 0.5, 2), ("n", "j", "1", "idle", t, 0.25, 2),
+         ("n", "j", "0", "user", t, 0.25, 2), ("n", "j", "1", "user", t, 0.5, 2),
+         ("n", "j", "0", "system", t, 0.5, 2)],
+        "instance string, job string, cpu string, mode string, ts timestamp, rate double, samples int",
+    )
+    shares = {r.mode: r.share for r in ops.mode_share(rates).collect()}
+    assert shares == pytest.approx({"idle": 37.5, "user": 37.5, "system": 25.0})
