@@ -59,3 +59,19 @@ def test_object_store_options_from_environment(monkeypatch):
     assert options["spark.hadoop.fs.s3a.access.key"] == "example-access"
     assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert options["spark.hadoop.fs.s3a.path.style.access"] == "false"
+
+
+def test_writers_never_replace_unless_asked(spark):
+    from pyspark.errors import AnalysisException
+
+    from stratus.sources import write_csv, write_lines
+
+    df = spark.createDataFrame([("a",)], "value string")
+    base = run_dir(spark, "no-replace")
+    for write in (lambda p, **kw: write_csv(df, p, **kw), lambda p, **kw: write_lines(df, p, **kw),
+                  lambda p, **kw: write_dataset(df, p, "parquet", **kw)):
+        folder = f"{base}/{id(write)}"
+        write(folder)
+        with pytest.raises(AnalysisException):
+            write(folder)
+        write(folder, mode="overwrite")
