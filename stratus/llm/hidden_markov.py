@@ -153,17 +153,17 @@ class MarkovModel:
         lengths = np.array([len(texts[i]) for i in order])
         flat = np.concatenate([texts[i] for i in order])
         first = np.cumsum(lengths) - lengths
-        total = np.zeros(len(texts))
-        states = np.tile(self.start, (len(texts), 1))
+        total, ones = np.zeros(len(texts)), np.ones(len(self.start))
+        states = np.repeat(self.start[:, None], len(texts), axis=1)
         active = len(texts)
         for step in range(int(lengths[0]) if len(lengths) else 0):
             while lengths[active - 1] <= step:
                 active -= 1
             if step:
-                states = states[:active] @ self.move
-            states = states * self.emit[flat[first[:active] + step]]
-            scale = states.sum(axis=1)
-            states /= scale[:, None]
+                states = self.move.T @ states[:, :active]
+            states = states * self.emit[flat[first[:active] + step]].T
+            scale = ones @ states
+            states /= scale
             total[:active] += np.log10(scale)
         found = np.empty(len(texts))
         found[order] = total
@@ -177,37 +177,42 @@ class MarkovModel:
             self._expect([p for p, _ in pieces[i: i + LANES]], np.array([f for _, f in pieces[i: i + LANES]]), sums)
 
     def _expect(self, pieces: list[np.ndarray], begins: np.ndarray, sums: np.ndarray) -> None:
+        """The forward and backward recursions over pieces side by side, the longest first; states are rows.
+
+        Shares of 32 bits are exact enough here; the sums over texts have 64.
+        """
         n, states = len(self.emit), len(self.start)
+        emit, move, ones = (np.asarray(x, np.float32) for x in (self.emit, self.move, np.ones(states)))
         lengths = np.array([len(p) for p in pieces])
-        steps = int(lengths[0])
-        active = [int((lengths > s).sum()) for s in range(steps)]
-        table = np.zeros((steps, len(pieces)), np.int32)
+        active = [int((lengths > s).sum()) for s in range(int(lengths[0]))]
+        table = np.zeros((len(active), len(pieces)), np.int32)
         for lane, piece in enumerate(pieces):
             table[: len(piece), lane] = piece
         ahead = []
-        now = np.where(begins[:, None], self.start, 1 / states)
-        for s in range(steps):
-            now = (now[: active[s]] @ self.move if s else now) * self.emit[table[s, : active[s]]]
-            now /= now.sum(axis=1, keepdims=True)
+        now = np.where(begins, self.start[:, None], 1 / states).astype(np.float32)
+        for s, lanes in enumerate(active):
+            now = (move.T @ now[:, :lanes] if s else now) * emit[table[s, :lanes]].T
+            now /= ones @ now
             ahead.append(now)
-        moves, flat = np.zeros((states, states)), sums.reshape(-1)
-        behind = np.ones((active[-1], states))
-        for s in range(steps - 1, -1, -1):
-            if len(behind) < active[s]:
-                behind = np.concatenate([behind, np.ones((active[s] - len(behind), states))])
+        moves, shares = np.zeros((states, states)), ahead.copy()
+        behind = np.ones((states, active[-1]), np.float32)
+        for s in range(len(active) - 1, -1, -1):
+            if behind.shape[1] < active[s]:
+                behind = np.hstack([behind, np.ones((states, active[s] - behind.shape[1]), np.float32)])
             both = ahead[s] * behind
-            both /= both.sum(axis=1, keepdims=True)
-            symbols = table[s, : active[s]]
-            np.add.at(flat, (symbols[:, None] * states + np.arange(states)).ravel(), both.ravel())
+            both /= ones @ both
+            shares[s] = both
             if s:
-                later = self.emit[symbols] * behind
-                before = ahead[s - 1][: active[s]]
-                scale = ((before @ self.move) * later).sum(axis=1, keepdims=True)
-                moves += (before / scale).T @ later
-                behind = later @ self.move.T
-                behind /= behind.sum(axis=1, keepdims=True)
+                later = emit[table[s, : active[s]]].T * behind
+                before = ahead[s - 1][:, : active[s]]
+                behind = move @ later
+                moves += (before / (ones @ (before * behind))) @ later.T
+                behind /= ones @ behind
+        used = np.concatenate([table[s, :lanes] for s, lanes in enumerate(active)])
+        for k, share in enumerate(np.hstack(shares)):
+            sums[:n, k] += np.bincount(used, share, n)
         sums[n: n + states] += moves * self.move
-        sums[n + states] += both[begins].sum(axis=0)
+        sums[n + states] += shares[0][:, begins].sum(axis=1)
 
 
 def _model(sums: np.ndarray, counts: np.ndarray) -> MarkovModel:
