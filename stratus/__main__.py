@@ -55,7 +55,10 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         if args.out:
             df.write.parquet(args.out)
         else:
-            df.show(args.rows, truncate=False)
+            rows = df.take(args.rows + 1)
+            spark.createDataFrame(rows[: args.rows], df.schema).show(args.rows, truncate=False)
+            if len(rows) > args.rows:
+                print(f"There are more than these {args.rows} rows; --rows shows more, --out writes all.")
     elif args.command == "catalog-analysis":
         report = jobs.catalog_analysis_job(spark, args.path)
         for name, rows in report.answers.items():

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 _EDGE = r"[\x00-\x20]*"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = rf"^{_EDGE}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_EDGE}$"
+DECIMAL_TEXT = rf"^{_EDGE}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_EDGE}\z"
 # A whole number, optionally followed by a fraction that is dropped; group 1 is the integer part.
-INTEGER_TEXT = rf"^{_EDGE}([+-]?[0-9]+)(?:\.[0-9]*)?{_EDGE}$"
+INTEGER_TEXT = rf"^{_EDGE}([+-]?[0-9]+)(?:\.[0-9]*)?{_EDGE}\z"
 # Only the ignorable edge characters, or nothing at all.
-BLANK_TEXT = rf"^{_EDGE}$"
+BLANK_TEXT = rf"^{_EDGE}\z"
 
 _DOUBLE_MAX = 1.7976931348623157e308
 

@@ -62,9 +62,9 @@ def select_series(
     for name, value in (ne or {}).items():
         cond = cond & ((F.col(name).isNotNull() & (F.col(name) != "")) if value == "" else label(name) != value)
     for name, pattern in (regex or {}).items():
-        cond = cond & label(name).rlike(f"^(?:{pattern})$")
+        cond = cond & label(name).rlike(rf"^(?:{pattern})\z")
     for name, pattern in (not_regex or {}).items():
-        cond = cond & ~label(name).rlike(f"^(?:{pattern})$")
+        cond = cond & ~label(name).rlike(rf"^(?:{pattern})\z")
     return df.where(cond)
 
 
@@ -285,8 +285,9 @@ def mode_share(rates: DataFrame, by: str = "instance", mode: str = "mode") -> Da
     """Each mode's share, in percent, of the summed counter rates of ``by`` at every instant.
 
     Rates are summed over the other labels (the CPUs) first; the total per
-    ``by`` and instant is a window over at most one row per mode.
+    ``by`` and instant is a window over at most one row per mode. Where all of
+    them are 0, so are no shares: they are NULL.
     """
     per_mode = rates.groupBy(by, "ts", mode).agg(F.sum("rate").alias("_rate"))
     total = F.sum("_rate").over(Window.partitionBy(by, "ts"))
-    return per_mode.select(by, "ts", mode, (F.lit(100.0) * F.col("_rate") / total).alias("share"))
+    return per_mode.select(by, "ts", mode, (F.try_divide(F.lit(100.0) * F.col("_rate"), total)).alias("share"))

@@ -151,9 +151,9 @@ def top_rated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def in_decade_order(per_decade: DataFrame) -> DataFrame:
     """Order a per-decade result. The year filter leaves at most 11 decades, so the
-    rows are sorted in one task, with no sampling pass for a range shuffle; the
-    aggregation feeding it stays parallel up to its final step."""
-    return per_decade.coalesce(1).orderBy("decade")
+    finished rows are sorted in one task, with no sampling pass for a range
+    shuffle; the aggregation feeding it stays parallel."""
+    return per_decade.repartition(1).sortWithinPartitions("decade")
 
 
 def decade_trend_of(rated: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from stratus.operators import catalog as cat
 from stratus.operators import text as text_ops
 from stratus.plans import catalog as q
 from stratus.sources.csv import read_csv
+from stratus.sources.datasets import preview
 from stratus.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -29,18 +30,6 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, ", ".join(f"{c} string" for c in cat.CATALOG_COLUMNS))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input is fewer multi-line files than cores.
-
-    Multi-line CSV files cannot be split, so each is read by one task; with
-    many files the scan is already parallel and no shuffle is added.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def trend_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Count and mean score of rated titles per decade, straight from the CSV, without imputation or caching.
 
@@ -79,7 +68,9 @@ class CatalogReport:
         self.cleaned.unpersist()
 
 
-def catalog_analysis_job(spark: SparkSession, path: str, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> CatalogReport:
+def catalog_analysis_job(
+    spark: SparkSession, path: str, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK, partitions: int | None = None
+) -> CatalogReport:
     """Read the raw CSV, type and profile it, clean and keep it, then answer the catalogue questions.
 
     Multi-line CSV parsing is the costly step, so the typed table is persisted
@@ -89,8 +80,13 @@ def catalog_analysis_job(spark: SparkSession, path: str, storage: StorageLevel =
     blocks are recomputed from the lineage. Small answers come back to the
     driver, and ``decade_mean`` is timed on the kept rated table. Call
     ``release`` when done.
+
+    One task reads each multi-line CSV file. With few large files, ``partitions``
+    says how many parts their rows are dealt into; without it they stay as read.
     """
-    typed = cat.type_catalog(spread(read_catalog_csv(spark, path))).persist(storage)
+    raw = read_catalog_csv(spark, path)
+    typed = cat.type_catalog(raw.repartition(partitions) if partitions else raw).persist(storage)
+    preview(typed)
     answers: dict[str, list[Row]] = {
         "missing_profile": cat.missing_profile(typed).collect(),
         "cleaning_audit": cat.cleaning_audit(typed).collect(),

@@ -1,6 +1,7 @@
 """Keyed merges into a stored Parquet table, rewriting only the touched buckets.
 
-The table is partitioned by a hash bucket of its key. A merge reads only the
+The table is partitioned by the number of its buckets, which so stays with it,
+and by a hash bucket of its key. A merge reads only the
 buckets that the incoming batch touches, picks the winning row per key, and
 replaces just those buckets with a dynamic partition overwrite; every other
 bucket, and every key absent from the batch, keeps its stored files.
@@ -17,21 +18,29 @@ from stratus.operators.dedup import winner_per_key
 from stratus.session import shared_dir
 
 BUCKET_COLUMN = "key_bucket"
+COUNT_COLUMN = "bucket_count"
 _SOURCE_COLUMN = "_stored"
 
 
 def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    return df.withColumn(COUNT_COLUMN, F.lit(buckets)).withColumn(BUCKET_COLUMN, bucket)
+
+
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    # The hint gathers each bucket's rows in few tasks, so that a bucket gets few files.
+    writer = df.hint("rebalance", BUCKET_COLUMN).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(COUNT_COLUMN, BUCKET_COLUMN).parquet(path)
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, mode: str = "errorifexists") -> None:
     """Store ``df`` as a new table partitioned by the hash bucket of ``key``."""
-    _with_bucket(df, key, buckets).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
+    _write(_with_bucket(df, key, buckets), path, mode)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    """The stored rows without the bucket columns."""
+    return spark.read.parquet(path).drop(COUNT_COLUMN, BUCKET_COLUMN)
 
 
 def merge_by_key(
@@ -40,7 +49,6 @@ def merge_by_key(
     batch: DataFrame,
     key: str,
     order: Sequence[str],
-    buckets: int = 64,
 ) -> None:
     """Merge ``batch`` into the table at ``path`` in place.
 
@@ -48,13 +56,17 @@ def merge_by_key(
     stored row only when it is strictly larger in ``order``; on a tie the
     stored row stays. Within the batch the same order picks one row per key.
     """
-    incoming = _with_bucket(batch, key, buckets)
+    stored = spark.read.parquet(path)
+    first = stored.select(COUNT_COLUMN).first()
+    if first is None:
+        raise ValueError(f"no rows at {path}; start the table with write_bucketed")
+    incoming = _with_bucket(batch, key, first[0])
     # At most `buckets` small integers, whatever the data size; as literals they prune
     # the stored table to the touched bucket folders when its files are listed.
     touched = sorted(row[0] for row in incoming.select(BUCKET_COLUMN).distinct().collect())
     if not touched:
         return
-    stored_touched = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+    stored_touched = stored.where(F.col(BUCKET_COLUMN).isin(touched))
     candidates = stored_touched.select(*incoming.columns).withColumn(_SOURCE_COLUMN, F.lit(1)).unionByName(
         incoming.withColumn(_SOURCE_COLUMN, F.lit(0))
     )
@@ -62,9 +74,4 @@ def merge_by_key(
     shared_dir(spark)
     # Cut the lineage to the files about to be replaced before overwriting them.
     merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    _write(merged, path, "overwrite")

@@ -56,8 +56,8 @@ def latest_totals(
     """
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as missing:
+        if schema is None or missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema).select(*keys, *values)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_latest")

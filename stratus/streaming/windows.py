@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.text import path_key
 from stratus.operators.requests import succeeded
-from stratus.operators.series import CPU_SERIES, select_series
+from stratus.operators.series import CPU_SERIES, duration_micros, select_series
 
 
 def request_window_counts(log: DataFrame, watermark: str = "5 minutes", width: str = "1 minute") -> DataFrame:
@@ -53,10 +53,13 @@ def stream_utilisation(
     (a window holds only ``window / scrape interval`` of them), sorted and
     folded into the increase; a second aggregation on the same window averages
     the idle rates per instance. Windows are ``(t - window, t]``: samples are
-    shifted back by one microsecond onto Spark's ``[start, end)`` windows.
+    shifted back by one microsecond onto Spark's ``[start, end)`` windows. A
+    watermark counts whole milliseconds, so the shift costs it one; the delay is
+    shorter by as much, and a window that is due at the newest sample is emitted.
     """
     idle = select_series(samples, eq={"mode": "idle"}).where(~F.isnan("value"))
-    shifted = idle.withColumn("_ets", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("_ets", watermark)
+    delay = f"{duration_micros(watermark) // 1000 - 1} milliseconds"
+    shifted = idle.withColumn("_ets", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("_ets", delay)
     per_series = shifted.groupBy(*series, F.window("_ets", window, step).alias("window")).agg(
         F.array_sort(F.array_distinct(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), F.col("value"))))).alias("_s")
     )
