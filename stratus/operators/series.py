@@ -240,6 +240,46 @@ def gauge_ranking(
     return ranked.select(F.timestamp_micros("_t").alias("ts"), "rank", by, "mib")
 
 
+def gauge_grid(
+    samples: DataFrame, start: str | int, end: str | int, by: str, scale: float = MIB,
+    lookback: str | int = "5 minutes", step: str | int = "30 seconds",
+) -> DataFrame:
+    """The latest value per ``by`` label at every grid instant in ``[start, end]``: ``by, ts, mib``.
+
+    Of several samples with the latest timestamp the largest value counts. An
+    instant without a sample in its lookback has no row.
+    """
+    start_us, end_us = _micros(start), _micros(end)
+    look_us, step_us = duration_micros(lookback), duration_micros(step)
+    kept = _valid(_in_span(samples, "ts", start_us, end_us, look_us), "value")
+    us = epoch_micros("ts")
+    instants = F.explode(_expand_to_instants(us, start_us, end_us, look_us, step_us)).alias("_t")
+    seen = kept.select(by, us.alias("_us"), "value", instants).where(_keep_instants(F.col("_t"), F.col("_us"), start_us, end_us, look_us))
+    latest = seen.groupBy(by, "_t").agg(F.max(F.struct("_us", "value")).alias("_latest"))
+    return latest.select(by, F.timestamp_micros("_t").alias("ts"), (F.col("_latest.value") / F.lit(float(scale))).alias("mib"))
+
+
+def time_above(utilisation: DataFrame, target: float, step: str | int = "30 seconds") -> DataFrame:
+    """Minutes each instance was observed and above ``target``, and its longest stretch above it.
+
+    The rows lie ``step`` apart. A stretch ends at an instant at or below the
+    target, and at one without a row. Its rows share the difference between their
+    time and their place among the rows above the target.
+    """
+    step_us = duration_micros(step)
+    minutes = F.lit(step_us / 60e6)
+    observed = utilisation.groupBy("instance").agg(
+        (F.count(F.lit(1)) * minutes).alias("minutes_observed"),
+        (F.count_if(F.col("utilisation") > target) * minutes).alias("minutes_above"),
+    )
+    place = F.row_number().over(Window.partitionBy("instance").orderBy("ts"))
+    above = utilisation.where(F.col("utilisation") > target).withColumn("_stretch", epoch_micros("ts") - place * F.lit(step_us))
+    stretches = above.groupBy("instance", "_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    longest = stretches.groupBy("instance").agg((F.max("_n") * minutes).alias("_longest"))
+    joined = observed.join(longest, "instance", "left")
+    return joined.select("instance", "minutes_observed", "minutes_above", F.coalesce("_longest", F.lit(0.0)).alias("longest_minutes"))
+
+
 def counter_resets(
     samples: DataFrame,
     series: Sequence[str] = CPU_SERIES,

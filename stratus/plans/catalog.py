@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from stratus.operators.ranking import above_group_mean, top_n, top_per_group
 from stratus.operators.tags import explode_tags, group_stats, tag_pairs
 from stratus.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CATALOG_TABLE = "movie_catalog"
 TOP_RATED_VOTES = 50_000
 GENRE_BEST_VOTES = 10_000
@@ -30,6 +34,14 @@ def typed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed(spark, source_dir)
 
 
+def catalog_preview(spark: SparkSession, source_dir: str, rows: int = 5, width: int = 30) -> DataFrame:
+    """A first look at the typed catalogue: its schema in the log, and a few rows with long text shortened."""
+    table = typed(spark, source_dir)
+    log.info("catalogue columns: %s", table.schema.simpleString())
+    short = lambda c: F.when(F.length(c) > width, F.concat(F.substring(c, 1, width - 3), F.lit("..."))).otherwise(F.col(c))
+    return table.limit(rows).select(*(short(c).alias(c) if kind == "string" else c for c, kind in table.dtypes))
+
+
 def missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of missing values per typed column, before cleaning."""
     return cat.missing_profile(typed(spark, source_dir))

@@ -189,11 +189,9 @@ FROM ({BEST_PER_GENRE_SQL}) b ORDER BY rating_score DESC, genre LIMIT 15
 """
 
 ABOVE_DECADE_MEAN_SQL = f"""
-WITH r AS ({RATED_CATALOG_SQL}),
-d AS (SELECT year - year % 10 AS decade, avg(rating_score) AS d_avg FROM r GROUP BY 1)
-SELECT movie_id, title, year, rating_score, round(d_avg, 2) AS decade_avg
-FROM r JOIN d ON r.year - r.year % 10 = d.decade
-WHERE rating_count >= 100000 AND rating_score > d_avg
+SELECT movie_id, title, year, rating_score, round(peers, 2) AS decade_avg
+FROM (SELECT *, avg(rating_score) OVER (PARTITION BY year // 10) AS peers FROM ({RATED_CATALOG_SQL}) titles) compared
+WHERE rating_score > peers AND rating_count >= 100000
 """
 
 CLASSICS_ABOVE_DECADE_SQL = f"""

@@ -23,6 +23,9 @@ PANEL_START = "2026-03-02 13:30:00"
 # The memory panel's label filter: watched namespaces, and only series that belong to a named pod.
 WATCHED_NAMESPACES = "default|monitoring|spark-operator"
 
+# The CPU utilisation, in percent, above which the autoscaler adds pods.
+CPU_TARGET = 60.0
+
 
 def cpu_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, CPU_TABLE)
@@ -80,3 +83,13 @@ def counter_resets(spark: SparkSession, source_dir: str) -> DataFrame:
 def cpu_mode_share(spark: SparkSession, source_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Share of CPU time per mode (idle, user, system, iowait, ...) per node, every 30 seconds, in percent."""
     return ops.mode_share(ops.counter_rate(cpu_samples(spark, source_dir), start, end))
+
+
+def node_memory_usage(spark: SparkSession, source_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Working-set memory of each node in MiB, every 30 seconds: that of its root cgroup, which covers all others."""
+    return ops.gauge_grid(ops.select_series(memory_samples(spark, source_dir), eq={"id": "/"}), start, end, "node")
+
+
+def time_above_cpu_target(spark: SparkSession, source_dir: str, target: float = CPU_TARGET) -> DataFrame:
+    """How long each node spends above the autoscaler's CPU target, in total and at a stretch."""
+    return ops.time_above(cpu_utilisation(spark, source_dir), target)

@@ -81,3 +81,21 @@ WITH r AS ({COUNTER_RATE_SQL}),
 m AS (SELECT instance, ts, mode, sum(rate) AS rate FROM r GROUP BY instance, ts, mode)
 SELECT instance, ts, mode, 100 * rate / sum(rate) OVER (PARTITION BY instance, ts) AS share FROM m
 """
+
+NODE_MEMORY_USAGE_SQL = f"""
+SELECT node, make_timestamp(t) AS ts, arg_max(value, (epoch_us(ts), value)) / 1048576 AS mib
+FROM mem_samples JOIN ({_grid("2026-03-02 08:00:30", 720)}) g
+  ON epoch_us(ts) > g.t - 300000000 AND epoch_us(ts) <= g.t
+WHERE id = '/' AND isfinite(value) GROUP BY node, t
+"""
+
+TIME_ABOVE_CPU_TARGET_SQL = f"""
+WITH u AS ({CPU_UTILISATION_SQL}),
+starts AS (SELECT *, utilisation > 60 AND (lag(utilisation > 60) OVER w IS NOT TRUE
+                       OR ts - lag(ts) OVER w <> INTERVAL 30 SECOND) AS begins
+           FROM u WINDOW w AS (PARTITION BY instance ORDER BY ts)),
+numbered AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY instance ORDER BY ts) AS stretch FROM starts),
+lengths AS (SELECT instance, stretch, count(*) FILTER (WHERE utilisation > 60) AS above, count(*) AS seen FROM numbered GROUP BY ALL)
+SELECT instance, sum(seen) / 2 AS minutes_observed, sum(above) / 2 AS minutes_above, max(above) / 2 AS longest_minutes
+FROM lengths GROUP BY instance
+"""

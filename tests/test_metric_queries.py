@@ -20,6 +20,8 @@ CASES = [
     ("pod_memory_ranking", m.pod_memory_ranking, sql.POD_MEMORY_RANKING_SQL, {3: 1e-6}),
     ("counter_resets", m.counter_resets, sql.COUNTER_RESETS_SQL, {}),
     ("cpu_mode_share", m.cpu_mode_share, sql.CPU_MODE_SHARE_SQL, {3: 1e-6}),
+    ("node_memory_usage", m.node_memory_usage, sql.NODE_MEMORY_USAGE_SQL, {2: 1e-6}),
+    ("time_above_cpu_target", m.time_above_cpu_target, sql.TIME_ABOVE_CPU_TARGET_SQL, {}),
 ]
 
 
