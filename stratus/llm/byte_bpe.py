@@ -29,6 +29,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF = 4096
 #: A letter or digit before white space or a mark, for letters whose class no Unicode version changes.
 CUT = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ一-龥])(?=[\t-\r .,;:!?()、。，])")
+#: Runs of white space that are too long for the split pattern's engine, which keeps a state per character.
+LONG_BLANK = 100_000
+BLANK = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 
 
 class ByteBpe:
@@ -37,6 +40,7 @@ class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN, leaf: int = LEAF) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.whole = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+        self.blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
         self.leaf = leaf
 
     def encode(self, text: str) -> list[int]:
@@ -44,7 +48,7 @@ class ByteBpe:
 
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self.leaf:
-            return self.whole.encode_ordinary(text[start:end])
+            return self._encode_at_once(text[start:end])
         seam = (start + end) // 2
         return self.join(text, (start, seam, end), self._encode(text, start, seam), self._encode(text, seam, end))
 
@@ -52,10 +56,19 @@ class ByteBpe:
         """The tokens of ``text[start:end]`` from those of its parts before and after ``seam``."""
         start, seam, end = places
         first, last = _cut_before(text, start, seam), _cut_after(text, seam, end)
-        again = self.whole.encode_ordinary
+        again = self._encode_at_once
         keep = len(left) - len(again(text[first:seam]))
         return left[:keep] + again(text[first:last]) + right[len(again(text[seam:last])):]
 
+    def _encode_at_once(self, text: str) -> list[int]:
+        """The tokens of ``text``; of a long blank run, the last character goes with the word that follows."""
+        ids, done = [], 0
+        for run in BLANK.finditer(text) if len(text) >= LONG_BLANK else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self.whole.encode_ordinary(text[done: run.start()]) + self.blank.encode_ordinary(text[run.start(): end])
+            done = end
+        return ids + self.whole.encode_ordinary(text[done:])
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of ``ids``: those of the first half, then those of the second."""
         if len(ids) <= self.leaf:

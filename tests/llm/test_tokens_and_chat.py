@@ -28,6 +28,15 @@ def test_joined_halves_equal_the_whole():
         assert halved.decode(halved.encode(text)) == text.encode()
 
 
+def test_long_blank_runs():
+    """Up to some 500,000 blanks in a row the split pattern's engine can tell the tokens; beyond, it fails."""
+    own = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    for text in (" " * 150_000, "a \x1c" + " " * 150_000 + "b\n\t" + " \n" * 70_000 + "\n. x"):
+        assert own.encode(text) == own.whole.encode_ordinary(text)
+    text = "x" + "\n" * 1_500_000 + "x"
+    assert own.decode(own.encode(text)) == text.encode()
+
+
 def test_looked_up_words_equal_the_tokenizer():
     own = token_files.WordTokenizer(token_files.read_config())
     some = texts(3000)
