@@ -118,4 +118,5 @@ def decode_ids(ids: Column, ranks: bytes) -> Column:
         own = _tokenizer(ranks)
         return pa.array([own.decode(row.tolist()) for row in rows_of_ids(lists)], pa.binary())
 
-    return F.arrow_udf(decode, "binary")(ids)
+    # With a built-in function in between, ids that come from ``encode_text`` are computed once and not again for this.
+    return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
