@@ -27,9 +27,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id, null first, of each near-duplicate class.
+
+    Rows are told apart by id and text, so ids may be null or stand for several
+    texts; rows that repeat both count as one.
+    """
+    place = free_name(docs, "place")
+    placed = docs.withColumn(place, F.struct("doc_id", F.md5("text").alias("copy")))
+    first = near_duplicates(placed, key=place).filter(F.col(place) == F.col("class_id")).select(place)
+    return placed.join(first, place, "left_semi").dropDuplicates([place]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -111,3 +111,14 @@ def test_pipeline_stages(spark, root):
         made = stage(spark, rows, source)
         assert made.columns == rows.columns and made.count() > 0.7 * rows.count()
         assert stage(spark, rows.limit(0), source).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Ids may be null, repeat with the same text, or stand for two texts."""
+    one, near, other, third = (" ".join(f"{k}{i}" for i in range(60)) for k in "aacd")
+    near = f"{near} end"
+    rows = [(4, one, "x"), (4, one, "x"), (7, near, "x"), (4, other, "x"), (None, other, "x"), (None, third, "x"), (9, None, "x"), (8, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {*map(tuple, kept.collect())} == {rows[0], *rows[4:]} and kept.count() == 5
