@@ -1,46 +1,72 @@
 """Keyed merges into a stored Parquet table, rewriting only the touched buckets.
 
-The table is partitioned by the number of its buckets, which so stays with it,
-and by a hash bucket of its key. A merge reads only the
-buckets that the incoming batch touches, picks the winning row per key, and
-replaces just those buckets with a dynamic partition overwrite; every other
-bucket, and every key absent from the batch, keeps its stored files.
+Rows are stored by hash bucket of their key. A merge reads only the buckets that
+the incoming batch touches, picks the winning row per key, and writes those
+buckets as a new version beside the old ones. Once they are complete, one small
+file names them as current, and readers switch to them. A merge that stops
+halfway leaves the table as it was. One merge may run at a time.
+
+Replaced versions stay on storage, so readers that began before can finish. To
+drop them, write ``read_bucketed`` to a new table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.dedup import winner_per_key
-from stratus.session import shared_dir
 
 BUCKET_COLUMN = "key_bucket"
-COUNT_COLUMN = "bucket_count"
+VERSION_COLUMN = "table_version"
+_CURRENT_SCHEMA = f"{BUCKET_COLUMN} int, {VERSION_COLUMN} string, merges int, buckets int"
 _SOURCE_COLUMN = "_stored"
 
 
 def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    return df.withColumn(COUNT_COLUMN, F.lit(buckets)).withColumn(BUCKET_COLUMN, bucket)
+    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
+def _add_version(df: DataFrame, path: str, touched: Iterable[int], merges: int, buckets: int) -> None:
+    """Write the rows of the ``touched`` buckets, then name them as current."""
+    version = f"v{uuid.uuid4().hex}"
     # The hint gathers each bucket's rows in few tasks, so that a bucket gets few files.
-    writer = df.hint("rebalance", BUCKET_COLUMN).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(COUNT_COLUMN, BUCKET_COLUMN).parquet(path)
+    rows = df.hint("rebalance", BUCKET_COLUMN)
+    rows.write.partitionBy(BUCKET_COLUMN).parquet(f"{path}/rows/{VERSION_COLUMN}={version}")
+    current = df.sparkSession.createDataFrame([(b, version, merges, buckets) for b in touched], _CURRENT_SCHEMA)
+    current.coalesce(1).write.mode("append" if merges else "errorifexists").parquet(f"{path}/current")
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, mode: str = "errorifexists") -> None:
-    """Store ``df`` as a new table partitioned by the hash bucket of ``key``."""
-    _write(_with_bucket(df, key, buckets), path, mode)
+def _current(spark: SparkSession, path: str) -> list[Row]:
+    """The current version of each bucket: as many rows as there are buckets."""
+    named = spark.read.schema(_CURRENT_SCHEMA).parquet(f"{path}/current")
+    latest = F.max(F.struct("merges", VERSION_COLUMN, "buckets")).alias("latest")
+    return named.groupBy(BUCKET_COLUMN).agg(latest).select(BUCKET_COLUMN, "latest.*").collect()
+
+
+def _read(spark: SparkSession, path: str, current: list[Row]) -> DataFrame:
+    """The rows of the given buckets; both columns are folders, so no other files are read."""
+    buckets: dict[str, list[int]] = {}
+    for row in current:
+        buckets.setdefault(row[VERSION_COLUMN], []).append(row[BUCKET_COLUMN])
+    folders = [f"{path}/rows/{VERSION_COLUMN}={version}" for version in buckets]
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*folders)
+    wanted = ((F.col(VERSION_COLUMN) == v) & F.col(BUCKET_COLUMN).isin(b) for v, b in buckets.items())
+    return rows.where(reduce(lambda a, b: a | b, wanted)).drop(VERSION_COLUMN)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+    """Store ``df``, which has rows, as a new table by hash bucket of ``key``; an existing table is an error."""
+    _add_version(_with_bucket(df, key, buckets), path, range(buckets), 0, buckets)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows without the bucket columns."""
-    return spark.read.parquet(path).drop(COUNT_COLUMN, BUCKET_COLUMN)
+    """The stored rows without the bucket column."""
+    return _read(spark, path, _current(spark, path)).drop(BUCKET_COLUMN)
 
 
 def merge_by_key(
@@ -50,28 +76,22 @@ def merge_by_key(
     key: str,
     order: Sequence[str],
 ) -> None:
-    """Merge ``batch`` into the table at ``path`` in place.
+    """Merge ``batch`` into the table at ``path``.
 
     A batch row with a new key is inserted. One with a stored key replaces the
     stored row only when it is strictly larger in ``order``; on a tie the
     stored row stays. Within the batch the same order picks one row per key.
     """
-    stored = spark.read.parquet(path)
-    first = stored.select(COUNT_COLUMN).first()
-    if first is None:
-        raise ValueError(f"no rows at {path}; start the table with write_bucketed")
-    incoming = _with_bucket(batch, key, first[0])
-    # At most `buckets` small integers, whatever the data size; as literals they prune
-    # the stored table to the touched bucket folders when its files are listed.
-    touched = sorted(row[0] for row in incoming.select(BUCKET_COLUMN).distinct().collect())
+    current = _current(spark, path)
+    buckets, merges = current[0]["buckets"], max(row["merges"] for row in current)
+    incoming = _with_bucket(batch, key, buckets)
+    # At most `buckets` small integers, whatever the data size.
+    touched = {row[0] for row in incoming.select(BUCKET_COLUMN).distinct().collect()}
     if not touched:
         return
-    stored_touched = stored.where(F.col(BUCKET_COLUMN).isin(touched))
-    candidates = stored_touched.select(*incoming.columns).withColumn(_SOURCE_COLUMN, F.lit(1)).unionByName(
+    stored = _read(spark, path, [row for row in current if row[BUCKET_COLUMN] in touched])
+    candidates = stored.select(*incoming.columns).withColumn(_SOURCE_COLUMN, F.lit(1)).unionByName(
         incoming.withColumn(_SOURCE_COLUMN, F.lit(0))
     )
     merged = winner_per_key(candidates, key, [*order, _SOURCE_COLUMN]).drop(_SOURCE_COLUMN)
-    shared_dir(spark)
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    _write(merged, path, "overwrite")
+    _add_version(merged, path, sorted(touched), merges + 1, buckets)

@@ -38,6 +38,17 @@ def test_empty_files_are_listed(spark):
     assert sorted(r["bytes"] for r in list_files(spark, folder).collect()) == [0, 2]
 
 
+def test_merge_that_fails_leaves_the_table_as_it_was(spark):
+    path = run_dir(spark, "failed-merge")
+    write_bucketed(spark.range(20).select("id", F.lit(1).alias("version")), path, "id", buckets=2)
+    stops = F.when(F.col("id") < 15, 2).otherwise(F.raise_error("stopped halfway").cast("int")).alias("version")
+    with pytest.raises(Exception, match="stopped halfway"):
+        merge_by_key(spark, path, spark.range(10, 25, 1, 4).select("id", stops), "id", ["version"])
+    assert {r["id"]: r["version"] for r in read_bucketed(spark, path).collect()} == dict.fromkeys(range(20), 1)
+    merge_by_key(spark, path, spark.range(10, 12).select("id", F.lit(3).alias("version")), "id", ["version"])
+    assert {r["id"]: r["version"] for r in read_bucketed(spark, path).collect()} == dict.fromkeys(range(20), 1) | {10: 3, 11: 3}
+
+
 def test_merge_keeps_the_stored_bucket_count(spark):
     path = run_dir(spark, "buckets")
     rows = spark.range(20).select("id", F.lit(1).alias("version"))
