@@ -31,9 +31,9 @@ SENTENCES = {
     "bsd-endorse": "may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl-name-3": "licensed under the gnu general public license version 3",
     "gpl-name-2": "licensed under the gnu general public license version 2",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version",
-    "lgpl-free": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version",
-    "agpl-free": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version",
+    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "lgpl-free": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "agpl-free": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
     "version-2": "version 2 of the license",
     "version-2.1": "version 2 1 of the license",
     "version-3": "version 3 of the license",
