@@ -91,8 +91,6 @@ RULES = (
 
 WORD = re.compile("[a-z0-9]+", re.IGNORECASE | re.ASCII)
 MATCHES = "array<struct<license:string, sentences:array<string>, start:int, end:int>>"
-#: One of these words is in every known sentence, so a text without them needs no closer look.
-HINTS = re.compile(r"licen[sc]e|permission|copyright|redistribut|unencumbered|warranty|endorse|under\s+cc", re.IGNORECASE)
 
 
 def _choices(sentence: str) -> list[frozenset[str]]:
@@ -127,7 +125,7 @@ class LicenseFinder:
 
     def find(self, text: str | None) -> list[dict]:
         """The licences that a text states, in order, with their sentences and places in characters."""
-        if not text or not HINTS.search(text):
+        if not text:
             return []
         places = [m.span() for m in WORD.finditer(text)]
         known = self.sentences_in([text[a:b].lower() for a, b in places])
