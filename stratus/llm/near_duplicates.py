@@ -1,23 +1,26 @@
 """Groups of near-duplicate documents, found by dart MinHash signatures and banded joins.
 
 Texts are compared by their five-word shingles, repeats counted. Signature
-bands put alike texts into the same buckets. In each bucket only the most
-central text, the one that meets the most others over all bands, is compared
-with the rest; so a bucket costs as many comparisons as it has texts, however
-many copies of a text there are. Central texts are those that the others were
-copied from, which is why comparing with them finds the links that hold a group
-together. The comparison is exact, on all shingles of both texts, and links of at
-least the wanted similarity join texts into classes.
+bands put alike texts into the same buckets. First the most central text of each
+bucket, the one that meets the most others over all bands, is compared with the
+rest. Central texts are those that the others were copied from, so this joins
+most groups at the cost of one comparison per text. Buckets that still hold
+several classes go on in rounds: ever more of their texts are compared with those
+of other classes, until a bucket is one class or all such pairs were compared. So
+the classes are those that comparing all pairs of each bucket would give. The
+comparison is exact, on all shingles of both texts, and links of at least the
+wanted similarity join texts into classes.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stratus.llm.dart_minhash import mix, signatures, strips
 from stratus.llm.frames import stored
@@ -28,6 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 40, 6
 #: Texts and shingles that are worked on together.
 GROUP_TEXTS, GROUP_SHINGLES = 4096, 1_000_000
+#: Each round compares so many times more texts of a bucket with the others than the one before.
+GROWTH = 8
 
 
 def shingle_strips(text: str | None) -> np.ndarray:
@@ -84,17 +89,52 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of each bucket's most central text with every other text of the bucket."""
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``band, node`` for each bucket of two or more texts, with their number ``n``."""
     members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(members.join(sizes, "band"), "near-duplicate-buckets")
-    ranked = shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    return stored(members.join(sizes, "band"), "near-duplicate-buckets")
+
+
+def _central_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each bucket's most central text with every other text of the bucket."""
+    ranked = buckets.join(buckets.groupBy("node").agg(F.sum("n").alias("met")), "node")
     central = ranked.groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
     pairs = ranked.join(central, "band").select(F.col("top.node").alias("a"), F.col("node").alias("b"))
     return pairs.filter("a != b").distinct()
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes; ``minor`` are those outside their bucket's largest class."""
+    classes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    largest = classes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("classes"))
+    several = largest.filter("classes > 1").select("band", F.col("top.root").alias("main"))
+    return members.join(several, "band").withColumn("minor", F.col("root") != F.col("main")).drop("main")
+
+
+def _pairs_between_classes(members: DataFrame, turn: Column, now: int, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different classes in a bucket, with these, whose later turn to be compared with all is ``now``.
+
+    One text of such a pair is always outside the largest class, so the pairs
+    within that class are never formed. Texts whose lengths differ too much for
+    the wanted similarity are left out.
+    """
+    side = lambda rows, name: rows.select("band", F.struct("node", "root", "size").alias(name))
+    minor = members.filter("minor")
+    chosen = side(minor.filter(turn == now), "x").join(side(members.filter(turn <= now), "y"), "band")
+    others = side(minor.filter(turn < now), "x").join(side(members.filter(turn == now), "y"), "band")
+    fit = F.least("x.size", "y.size") / F.greatest("x.size", "y.size") >= similarity
+    pairs = chosen.union(others).filter(F.col("x.root") != F.col("y.root")).filter(fit)
+    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("class_a"), F.col("y.root").alias("class_b"))
+
+
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """``rows`` with each ``root`` replaced by the one that ``moves``, a result of ``connected``, has for it."""
+    to = moves.select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return rows.join(to, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each node of the links ``a, b`` is connected to, as ``node, root``.
 
@@ -128,17 +168,37 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     worded = signed.filter(F.size("bands") > 0)
     nodes = worded.groupBy("copy").agg(F.first("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id())
     nodes = stored(nodes, "near-duplicate-texts")
-    pairs = stored(_candidates(nodes), "near-duplicate-pairs")
+    buckets = _buckets(nodes)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "copy"), "node")
+    wanted = buckets.select("node").distinct().join(nodes.select("node", "copy"), "node")
     texts = docs.select(copy, F.col(text).alias("text")).join(wanted, "copy").groupBy("node").agg(F.first("text").alias("text"))
     packed = F.arrow_udf(_packed, "binary")
-    sets = stored(texts.select("node", packed("text").alias("shingles")), "near-duplicate-shingles")
+    sets = texts.select("node", packed("text").alias("shingles")).withColumn("size", F.octet_length("shingles"))
+    sets = stored(sets, "near-duplicate-shingles")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     measure = F.arrow_udf(_similarity, "double")
-    links = pairs.join(side("a"), "a").join(side("b"), "b").filter(measure("of_a", "of_b") >= similarity).select("a", "b")
 
-    roots = nodes.select("node", "copy").join(connected(links), "node", "left").select("copy", F.coalesce("root", "node").alias("root"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        alike = pairs.join(side("a"), "a").join(side("b"), "b").filter(measure("of_a", "of_b") >= similarity)
+        return stored(alike.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "near-duplicate-links")
+
+    links = linked(_central_pairs(buckets).withColumns({"class_a": F.col("a"), "class_b": F.col("b")}))
+    moves = connected(links)
+    roots = _moved(nodes.select("copy", F.col("node").alias("root")), moves)
+    members = _unsettled(_moved(buckets.select("band", "node", F.col("node").alias("root")), moves))
+    members = stored(members.join(sets.select("node", "size"), "node"), "near-duplicate-unsettled")
+
+    largest = members.groupBy("band").count().agg(F.max("count")).first()[0]
+    last = math.ceil(math.log(largest, GROWTH)) if largest else -1
+    share = (F.pmod(F.xxhash64("node"), F.lit(2**30)) + 1) / 2**30
+    turn = F.least(F.floor(-F.log(float(GROWTH), share)), F.lit(last))
+    for now in range(last, -1, -1):
+        links = linked(_pairs_between_classes(members, turn, now, similarity))
+        if links.limit(1).count():
+            moves = connected(links)
+            roots = _moved(roots, moves)
+            members = stored(_unsettled(_moved(members.drop("minor"), moves)), "near-duplicate-unsettled") if now else members
+
     placed = worded.select("key", "copy").join(roots, "copy").select("key", "root")
     classes = placed.groupBy("root").agg(F.min("key").alias("class_id"))
     alone = signed.filter((F.size("bands") == 0) | F.col("bands").isNull()).select("key", F.col("key").alias("class_id"))

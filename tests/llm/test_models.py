@@ -25,6 +25,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((one == other).mean() - true) < 0.03
 
 
+def classes_of_all_pairs(texts: list[str | None]) -> dict[int, int]:
+    sets = [set(near_duplicates.shingle_strips(t).tolist()) for t in texts]
+    root = list(range(len(texts)))
+    links = [(a, b) for a, b in itertools.combinations(root, 2) if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    while wrong := [(a, b) for a, b in links if root[a] != root[b]]:
+        for a, b in wrong:
+            root[a] = root[b] = min(root[a], root[b])
+    return dict(enumerate(root))
+
+
 def test_classes_equal_all_pairs(spark):
     """Made-up texts: an original with many edited copies, exact copies, and unrelated texts."""
     pick = random.Random(3)
@@ -38,14 +48,18 @@ def test_classes_equal_all_pairs(spark):
         texts.append(" ".join(copy))
     texts += [" ".join(pick.choices(words, k=50)) for _ in range(30)] + [texts[5]] * 5 + ["", None, "one two", "one two"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("node", F.lit(1))
-    sets = [set(near_duplicates.shingle_strips(t).tolist()) for t in texts]
-    root = list(range(len(texts)))
-    for _ in range(3):
-        for a, b in itertools.combinations(range(len(texts)), 2):
-            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-                root[a] = root[b] = min(root[a], root[b])
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
-    assert found == dict(enumerate(root))
+    assert found == classes_of_all_pairs(texts)
+
+
+def test_texts_of_shared_passages(spark):
+    """Made-up texts of 14 out of 20 passages: most pairs of a bucket are too different, and no text is the others' origin."""
+    pick = random.Random(5)
+    passages = [" ".join(f"p{i}w{k}" for k in range(40)) for i in range(20)]
+    texts = [" ".join(passages[i] for i in sorted(pick.sample(range(20), 14))) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == classes_of_all_pairs(texts)
 
 
 def test_connected_follows_long_chains(spark):
