@@ -31,3 +31,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A key with more than this part of all rows counts as frequent, so there are at most as many frequent keys.
+FREQUENT = 1000
+
+
+def join_frequent(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` with their row of ``lookup``, which has one per ``key`` and the ``count`` of rows with it.
+
+    Rows of frequent keys meet a broadcast of those keys, at most ``FREQUENT``
+    short rows whatever the input. So no task gets all rows of one key. ``count``
+    is left out. Both inputs are read twice.
+    """
+    total = lookup.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) * FREQUENT > total
+    frequent = F.broadcast(lookup.filter(often).drop(count))
+    seldom = rows.join(frequent.select(key), key, "left_anti").join(lookup.filter(~often).drop(count), key)
+    return rows.join(frequent, key).unionByName(seldom)

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stratus.llm import byte_bpe, chat_template, decontamination, hidden_markov, licenses, near_duplicates, quality, secrets, token_files, toxicity
+from stratus.llm import (
+    byte_bpe, chat_template, decontamination, fill_in_middle, hidden_markov, licenses, near_duplicates, quality, secrets, simhash, source_terms, token_files,
+    toxicity,
+)
 from stratus.session import run_dir
 from stratus.sources.tables import read_table
 
@@ -112,3 +115,24 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = licenses.scan_licenses(docs).select("doc_id", "licenses")
     return found.select("doc_id", F.size("licenses").alias("n_licenses"), F.array_sort(F.array_distinct("licenses.license")).alias("names"), F.col("licenses").alias("matches"))
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest document id that chains of close fingerprints reach."""
+    found = simhash.similar_documents(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def rearranged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's form and piece lengths for fill-in-the-middle training, and digests of it and of what it restores to."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    text, form = F.col("rearranged.text"), F.col("rearranged.form")
+    return made.select(
+        "doc_id", *(f"rearranged.{c}" for c in ("n", "form", "prefix_chars", "middle_chars")),
+        _sha256(text).alias("output_sha256"), _sha256(fill_in_middle.restore(text, form)).alias("restored_sha256"),
+    )
+
+
+def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's wording lies from the others of its language, and which terms mark it."""
+    return source_terms.source_divergence(read_table(spark, source_dir, "documents"))
