@@ -331,3 +331,22 @@ def mode_share(rates: DataFrame, by: str = "instance", mode: str = "mode") -> Da
     per_mode = rates.groupBy(by, "ts", mode).agg(F.sum("rate").alias("_rate"))
     total = F.sum("_rate").over(Window.partitionBy(by, "ts"))
     return per_mode.select(by, "ts", mode, (F.try_divide(F.lit(100.0) * F.col("_rate"), total)).alias("share"))
+
+
+def peak_against_limit(samples: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+    """The largest sample per pod and container, beside the container's limit in MiB.
+
+    Columns: ``pod, container, peak_mib, peak_ts, limit_mib, used_pct``; of several
+    samples with the largest value the earliest gives ``peak_ts``. Containers without
+    a limit are left out, and an absent pod reads as ''.
+    """
+    kept = _valid(samples, "value").where(F.col("container").isin(*limits))
+    # Largest value first, then the earliest time.
+    best = F.max(F.struct("value", (-epoch_micros("ts")).alias("earliest"))).alias("best")
+    peaks = kept.groupBy(label("pod").alias("pod"), "container").agg(best)
+    limit = F.coalesce(*[F.when(F.col("container") == name, F.lit(mib)) for name, mib in limits.items()])
+    mib = F.col("best.value") / F.lit(float(MIB))
+    return peaks.select(
+        "pod", "container", mib.alias("peak_mib"), F.timestamp_micros(-F.col("best.earliest")).alias("peak_ts"),
+        limit.alias("limit_mib"), (F.lit(100.0) * mib / limit).alias("used_pct"),
+    )

@@ -26,6 +26,9 @@ WATCHED_NAMESPACES = "default|monitoring|spark-operator"
 # The CPU utilisation, in percent, above which the autoscaler adds pods.
 CPU_TARGET = 60.0
 
+# Memory limits, in MiB, of the web application's containers in the namespace `default`.
+MEMORY_LIMITS = {"backend": 512, "redis": 256, "frontend": 128}
+
 
 def cpu_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, CPU_TABLE)
@@ -93,3 +96,9 @@ def node_memory_usage(spark: SparkSession, source_dir: str, start: str = SPAN_ST
 def time_above_cpu_target(spark: SparkSession, source_dir: str, target: float = CPU_TARGET) -> DataFrame:
     """How long each node spends above the autoscaler's CPU target, in total and at a stretch."""
     return ops.time_above(cpu_utilisation(spark, source_dir), target)
+
+
+def memory_limit_headroom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How close the web application's containers came to their memory limits."""
+    samples = ops.select_series(memory_samples(spark, source_dir), eq={"namespace": "default"})
+    return ops.peak_against_limit(samples, MEMORY_LIMITS)
