@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.numeric import bucket, ratio_half_up
 from stratus.operators import catalog as cat
+from stratus.operators import scores
 from stratus.operators.ranking import above_group_mean, top_n, top_per_group
 from stratus.operators.tags import explode_tags, group_stats, tag_pairs
 from stratus.sources.tables import read_table
@@ -275,3 +276,18 @@ def genre_share_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
 def genre_decade_counts(rated_with_decade: DataFrame) -> DataFrame:
     exploded_rows = explode_tags(rated_with_decade, "genres", "genre")
     return exploded_rows.groupBy("genre", "decade").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def fit_title_scores(titles: DataFrame) -> scores.ScoreModel:
+    """Learn scores from the rated ones among the titles."""
+    return scores.fit_scores(cat.keep_rated(titles))
+
+
+def score_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A predicted score for every unrated title, learned from the rated ones.
+
+    The error on held-out titles, and that of predicting their mean, goes to the log.
+    """
+    titles = cat.keep_range(catalog_dedup(spark, source_dir), "year")
+    unrated = titles.where(F.col("rating_score").isNull() | (F.col("rating_score") == 0))
+    return scores.predict_scores(unrated, fit_title_scores(titles))
