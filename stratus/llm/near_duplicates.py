@@ -4,23 +4,23 @@ Texts are compared by their five-word shingles, repeats counted. Signature
 bands put alike texts into the same buckets. First the most central text of each
 bucket, the one that meets the most others over all bands, is compared with the
 rest. Central texts are those that the others were copied from, so this joins
-most groups at the cost of one comparison per text. Buckets that still hold
-several classes go on in rounds: ever more of their texts are compared with those
-of other classes, until a bucket is one class or all such pairs were compared. So
-the classes are those that comparing all pairs of each bucket would give. The
-comparison is exact, on all shingles of both texts, and links of at least the
-wanted similarity join texts into classes.
+most groups at the cost of one comparison per text. Buckets whose other texts are
+still of several classes are then compared as a whole inside tasks: one matrix
+product gives the shared shingles of all their texts, and only the links that join
+classes leave the task. So the classes are those that comparing all pairs of each
+bucket would give, but no pairs are written or shuffled. Large buckets are compared in
+blocks. The comparison is exact, on all shingles of both texts, and links of at least
+the wanted similarity join texts into classes.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from stratus.llm.dart_minhash import mix, signatures, strips
 from stratus.llm.frames import stored
@@ -31,8 +31,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 40, 6
 #: Texts and shingles that are worked on together.
 GROUP_TEXTS, GROUP_SHINGLES = 4096, 1_000_000
-#: Each round compares so many times more texts of a bucket with the others than the one before.
-GROWTH = 8
+#: Texts, and bytes of their shingles, that a block of a bucket holds on average; blocks are compared two at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 2048, 16_000_000
+#: Shingles that one matrix product counts.
+COLUMNS = 2048
 
 
 def shingle_strips(text: str | None) -> np.ndarray:
@@ -96,37 +98,93 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return stored(members.join(sizes, "band"), "near-duplicate-buckets")
 
 
-def _central_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of each bucket's most central text with every other text of the bucket."""
+def _centres(buckets: DataFrame) -> DataFrame:
+    """``band, centre`` for each bucket: the text that meets the most others over all bands."""
     ranked = buckets.join(buckets.groupBy("node").agg(F.sum("n").alias("met")), "node")
-    central = ranked.groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
-    pairs = ranked.join(central, "band").select(F.col("top.node").alias("a"), F.col("node").alias("b"))
-    return pairs.filter("a != b").distinct()
+    return ranked.groupBy("band").agg(F.max(F.struct("met", "node")).alias("top")).select("band", F.col("top.node").alias("centre"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes; ``minor`` are those outside their bucket's largest class."""
-    classes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-    largest = classes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("classes"))
-    several = largest.filter("classes > 1").select("band", F.col("top.root").alias("main"))
-    return members.join(several, "band").withColumn("minor", F.col("root") != F.col("main")).drop("main")
+    """``band, blocks`` for buckets whose ``members``, rows ``band, node, root, size``, are of several classes.
 
-
-def _pairs_between_classes(members: DataFrame, turn: Column, now: int, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of different classes in a bucket, with these, whose later turn to be compared with all is ``now``.
-
-    One text of such a pair is always outside the largest class, so the pairs
-    within that class are never formed. Texts whose lengths differ too much for
-    the wanted similarity are left out.
+    Alike texts share many bands; of buckets with the same members only one is kept.
     """
-    side = lambda rows, name: rows.select("band", F.struct("node", "root", "size").alias(name))
-    minor = members.filter("minor")
-    chosen = side(minor.filter(turn == now), "x").join(side(members.filter(turn <= now), "y"), "band")
-    others = side(minor.filter(turn < now), "x").join(side(members.filter(turn == now), "y"), "band")
-    fit = F.least("x.size", "y.size") / F.greatest("x.size", "y.size") >= similarity
-    pairs = chosen.union(others).filter(F.col("x.root") != F.col("y.root")).filter(fit)
-    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("class_a"), F.col("y.root").alias("class_b"))
+    marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).alias("blocks")
+    classes = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks, *marks)
+    return classes.filter("low != high").groupBy("mark_0", "mark_1").agg(F.min(F.struct("band", "blocks")).alias("one")).select("one.*")
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share."""
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(flat, return_inverse=True, return_counts=True)
+    # Elements of a single set are shared by none.
+    number = np.cumsum(counts > 1) - 1
+    common = counts[column] > 1
+    owner, column = owner[common], number[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[part], column[part] - first] = 1
+        shared += held @ held.T
+    return shared
+
+
+def class_links(sets: list[np.ndarray], roots: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between the classes ``roots`` of the sets: as many as connect those that alike sets connect."""
+    shared, sizes = _shared(sets), np.array([len(s) for s in sets])
+    alike = shared >= similarity * (sizes[:, None] + sizes - shared)
+    alike |= roots[:, None] == roots
+    links, left = [], np.arange(len(sets))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            text = reached.pop()
+            near = alike[text, left]
+            found, left = left[near], left[~near]
+            links += [(int(roots[text]), int(roots[f])) for f in found if roots[f] != roots[text]]
+            reached.extend(found)
+    return links
+
+
+def _groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches that are sorted by their keys."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = (pa.concat_tables([held, rows]) if held is not None else rows).combine_chunks()
+        new = np.zeros(len(rows), bool)
+        for key in keys:
+            values = rows[key].to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        starts = [0, *np.flatnonzero(new).tolist()]
+        yield from (rows.slice(a, b - a) for a, b in zip(starts, starts[1:]))
+        held = rows.slice(starts[-1])
+    if held is not None and len(held):
+        yield held
+
+
+def _links_within(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the classes of all alike texts that share a bucket."""
+    unsettled = _unsettled(members)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    met = members.join(unsettled, "band").select("band", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    keys = ["band", "low", "high"]
+    pairs = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root")
+    rows = pairs.join(sets.select("node", "shingles"), "node").drop("node").repartition(*keys).sortWithinPartitions(*keys)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups_of(batches, keys):
+            texts = [np.frombuffer(s.as_py(), np.uint32) for s in group["shingles"]]
+            links = class_links(texts, group["root"].to_numpy(), similarity)
+            if links:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
@@ -178,26 +236,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     measure = F.arrow_udf(_similarity, "double")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        alike = pairs.join(side("a"), "a").join(side("b"), "b").filter(measure("of_a", "of_b") >= similarity)
-        return stored(alike.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "near-duplicate-links")
-
-    links = linked(_central_pairs(buckets).withColumns({"class_a": F.col("a"), "class_b": F.col("b")}))
-    moves = connected(links)
+    centres = stored(_centres(buckets), "near-duplicate-centres")
+    others = buckets.join(centres, "band").filter("node != centre")
+    pairs = others.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    alike = pairs.join(side("a"), "a").join(side("b"), "b").filter(measure("of_a", "of_b") >= similarity)
+    moves = connected(alike.select("a", "b"))
     roots = _moved(nodes.select("copy", F.col("node").alias("root")), moves)
-    members = _unsettled(_moved(buckets.select("band", "node", F.col("node").alias("root")), moves))
-    members = stored(members.join(sets.select("node", "size"), "node"), "near-duplicate-unsettled")
-
-    largest = members.groupBy("band").count().agg(F.max("count")).first()[0]
-    last = math.ceil(math.log(largest, GROWTH)) if largest else -1
-    share = (F.pmod(F.xxhash64("node"), F.lit(2**30)) + 1) / 2**30
-    turn = F.least(F.floor(-F.log(float(GROWTH), share)), F.lit(last))
-    for now in range(last, -1, -1):
-        links = linked(_pairs_between_classes(members, turn, now, similarity))
-        if links.limit(1).count():
-            moves = connected(links)
-            roots = _moved(roots, moves)
-            members = stored(_unsettled(_moved(members.drop("minor"), moves)), "near-duplicate-unsettled") if now else members
+
+    members = _moved(others.select("band", "node", F.col("node").alias("root")), moves).join(sets.select("node", "size"), "node")
+    members = stored(members, "near-duplicate-members")
+    roots = _moved(roots, connected(_links_within(members, sets, similarity)))
 
     placed = worded.select("key", "copy").join(roots, "copy").select("key", "root")
     classes = placed.groupBy("root").agg(F.min("key").alias("class_id"))
