@@ -56,7 +56,7 @@ def token_files_written(spark: SparkSession, source_dir: str, tokenizer_dir: str
     path = run_dir(spark, "token-files")
     token_files.write_tokens(read_table(spark, source_dir, "documents"), path, token_files.read_config(tokenizer_dir))
     rows = token_files.read_tokens(spark, path)
-    return rows.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return rows.select("doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
 
 
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:

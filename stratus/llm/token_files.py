@@ -8,6 +8,7 @@ skip stripes when it looks for a document.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -25,7 +26,8 @@ from stratus.llm.arrow import lists_of_ids, rows_of_ids
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 2
-KNOWN_WORDS = 400_000
+#: Beyond so many known words, those not met since the last such time are forgotten.
+KNOWN_WORDS = 300_000
 #: Texts whose new words are encoded together.
 TEXTS = 500
 #: Letters that lower-casing and composing leave single letters.
@@ -37,8 +39,8 @@ MARKS = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
 class WordTokenizer:
     """A tokenizer that lower-cases text and drops white space, so each word's ids can be looked up.
 
-    It keeps the ids of words seen before, as packed 32-bit integers; beyond
-    ``KNOWN_WORDS`` it starts anew. New words of letters go through the tokenizer
+    It keeps the ids of words seen before, as packed 32-bit integers, and forgets
+    those that it hasn't met for long. New words of letters go through the tokenizer
     together. Each of them is one piece, and the last token of a piece is one of
     those that end a word, which tells their ids apart.
     """
@@ -49,7 +51,13 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_buffer(config)
         self.whole.encode_special_tokens = True
+        # Lower-case letters between blanks need none of the tokenizer's own cleaning and splitting.
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        splitting = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}
+        plain = json.loads(config) | {"normalizer": None, "pre_tokenizer": splitting, "added_tokens": []}
+        self.letters = Tokenizer.from_str(json.dumps(plain))
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.whole.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -59,9 +67,11 @@ class WordTokenizer:
         split = [t.encode().lower().split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
         if new and len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
             new = set(chain.from_iterable(split))
-        self._learn(new)
+        met_again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in met_again)
+        self._learn(new - met_again)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
@@ -75,7 +85,8 @@ class WordTokenizer:
                     marked.append((w, stem, w[len(stem):]))
             else:
                 others.add(w)
-        ids = np.array(self.whole.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, np.int32)
+        [joined] = self.letters.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)
+        ids = np.array(joined.ids, np.int32)
         ends, packed = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
         known.update(zip(letters, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
         others |= {tail for _, _, tail in marked if tail not in known}
@@ -98,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, config: bytes, key: str = "doc_id",
     """Write each document's token ids and an end id to ORC files at ``path``, in ascending order of ``key``.
 
     Rows hold ``key``, ``part`` (the file's place in that order), ``start`` (the
-    tokens before the row in its part) and ``ids``. Null and empty texts have the
+    tokens before the row in its part), ``n_tokens`` and ``ids``. Null and empty texts have the
     end id alone. A null key comes first, equal keys follow each other by text,
     and repeated rows are all written. Other columns are left out.
     """
@@ -112,18 +123,24 @@ def write_tokens(docs: DataFrame, path: str, config: bytes, key: str = "doc_id",
             starts = np.concatenate([[start], ends[:-1]]).astype(np.int64)[: len(ids)]
             start = int(ends[-1]) if len(ids) else start
             parts = np.full(len(ids), part, np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts), pa.array(starts), lists_of_ids(ids)], names=[key, "part", "start", "ids"])
+            columns = [batch.column(0), pa.array(parts), pa.array(starts), pa.array([len(x) for x in ids], pa.int64()), lists_of_ids(ids)]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "part", "start", "n_tokens", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key, text)
-    rows = ordered.mapInArrow(encode, f"`{key}` {kind}, part int, start long, ids array<int>")
+    rows = ordered.mapInArrow(encode, f"`{key}` {kind}, part int, start long, n_tokens long, ids array<int>")
     rows.write.option("orc.bloom.filter.columns", key).option("orc.bloom.filter.fpp", "0.01").orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``write_tokens`` wrote, with ``start`` counted over all files in order."""
+    """The rows that ``write_tokens`` wrote, with ``start`` counted over all files in order.
+
+    A filter on the document ids reaches the files: their row indexes and Bloom
+    filters then skip the stripes and rows without them. What ``start`` needs of the
+    other rows are their numbers of tokens, not the tokens.
+    """
     rows = spark.read.orc(path)
-    sizes = rows.groupBy("part").agg(F.sum(F.size("ids")).alias("n"))
+    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     # One row per file, far fewer than the documents.

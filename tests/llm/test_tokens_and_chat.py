@@ -98,3 +98,22 @@ def test_conversations_with_odd_rows(spark):
     assert [tuple(t) for t in back[1]["turns"]] == [("user", "a"), ("user", "a"), ("assistant", "b")] and back[1]["learned"] == "b"
     assert [tuple(t) for t in back[2]["turns"]] == [("", "")] and len(back) == 3
     assert chat_template.format_conversations(table.limit(0)).count() == 0
+
+
+def test_a_lookup_skips_stored_rows(spark):
+    docs = spark.range(60_000).selectExpr("id * 2 AS doc_id", "'word' AS text").repartition(2)
+    path = run_dir(spark, "tokens")
+    token_files.write_tokens(docs, path, token_files.read_config())
+
+    def rows_read(doc_id: int) -> tuple[int, int]:
+        found = spark.read.orc(path).filter(F.col("doc_id") == doc_id)
+        got = found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return len(got), scan.metrics().apply("numOutputRows").value()
+
+    count, read = rows_read(30_000)
+    assert count == 1 and read <= 20_000, "the row index skips the other rows"
+    count, read = rows_read(30_001)
+    assert count == 0 and read == 0, "the Bloom filter tells that no document has this id"
+    [row] = token_files.read_tokens(spark, path).filter("doc_id = 30000").collect()
+    assert (row["start"], row["n_tokens"]) == (30_000, 2)
