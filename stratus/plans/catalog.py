@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.numeric import bucket, ratio_half_up
 from stratus.operators import catalog as cat
-from stratus.operators import scores
+from stratus.operators import keywords, scores
 from stratus.operators.ranking import above_group_mean, top_n, top_per_group
 from stratus.operators.tags import explode_tags, group_stats, tag_pairs
 from stratus.sources.tables import read_table
@@ -291,3 +291,8 @@ def score_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     titles = cat.keep_range(catalog_dedup(spark, source_dir), "year")
     unrated = titles.where(F.col("rating_score").isNull() | (F.col("rating_score") == 0))
     return scores.predict_scores(unrated, fit_title_scores(titles))
+
+
+def genre_keywords(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """What the summaries of each genre talk about: its most characteristic two-character terms."""
+    return keywords.tag_keywords(raw_catalog(spark, source_dir), k)

@@ -1,4 +1,4 @@
-"""End-to-end jobs: the catalogue analysis, the timed trend query and the word count.
+"""End-to-end jobs: the catalogue analysis, the timed trend query, the word count and the backend's log.
 
 Each reads files rather than tables: the catalogue as CSV (summaries hold
 line breaks, hence multi-line parsing) and the text as plain lines.
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from stratus.functions.numeric import bucket
 from stratus.operators import catalog as cat
 from stratus.operators import text as text_ops
+from stratus.operators.backend_log import other_lines, request_lines
 from stratus.plans import catalog as q
 from stratus.sources.csv import read_csv
 from stratus.sources.datasets import preview
-from stratus.sources.text import read_lines
+from stratus.sources.text import read_lines, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -118,3 +119,10 @@ def word_count_frame(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
 def word_count_job(spark: SparkSession, path: str, n: int = 10) -> list[Row]:
     """Read a text file line by line and return its top ``n`` words to the driver."""
     return word_count_frame(spark, path, n).collect()
+
+
+def backend_log_job(spark: SparkSession, path: str, other_path: str) -> DataFrame:
+    """The requests in the backend's text log at ``path``; all other lines are written, unchanged, to ``other_path``."""
+    lines = read_lines(spark, path)
+    write_lines(other_lines(lines), other_path)
+    return request_lines(lines)
