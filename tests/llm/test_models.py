@@ -136,3 +136,36 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert {*map(tuple, kept.collect())} == {rows[0], *rows[4:]} and kept.count() == 5
+
+
+def test_blocks_of_a_bucket_lose_no_link(spark, monkeypatch):
+    rng = random.Random(12)
+    passages = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(12)]
+    texts = [(i, " ".join(rng.sample(passages, 9))) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 50)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == whole
+
+
+def test_class_links_connect_what_alike_sets_connect():
+    rng = random.Random(13)
+    for _ in range(60):
+        base = rng.sample(range(1000), 40)
+        sets = [np.array(sorted(set(base) - set(rng.sample(base, rng.randint(0, 9)))), np.uint32) for _ in range(12)]
+        sets += [np.array(rng.sample(range(1000), 5), np.uint32) for _ in range(3)]
+        roots = np.array([rng.randrange(10) for _ in sets])
+        groups = {r: r for r in roots.tolist()}
+
+        def joined(links):
+            root = dict(groups)
+            for _ in links:
+                for a, b in links:
+                    root = {k: min(root[a], root[b]) if v in (root[a], root[b]) else v for k, v in root.items()}
+            return root
+
+        alike = [(int(roots[i]), int(roots[j])) for i, j in itertools.combinations(range(len(sets)), 2)
+                 if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))]
+        links = near_duplicates.class_links(sets, roots, 0.8)
+        assert len(links) < len(sets) and joined(links) == joined(alike)
