@@ -189,14 +189,14 @@ def latest_sample(
     ts: str = "ts",
     value: str = "value",
 ) -> DataFrame:
-    """Each series' latest non-NaN sample in ``(at - lookback, at]``; labels read NULL as ''."""
+    """Each series' latest non-NaN sample in ``(at - lookback, at]``; labels read NULL as ''.
+
+    Of several samples with the latest timestamp the largest value counts.
+    """
     at_us, look_us = _micros(at), duration_micros(lookback)
     kept = _valid(_in_span(samples, ts, at_us, at_us, look_us), value)
-    # Two fixed-width aggregates (rather than one over a struct) keep this a hash aggregation.
-    latest = kept.groupBy(*[label(c).alias(c) for c in series]).agg(
-        F.max(ts).alias("ts"), F.max_by(value, ts).alias("value")
-    )
-    return latest.select(*series, "ts", "value")
+    latest = kept.groupBy(*[label(c).alias(c) for c in series]).agg(F.max(F.struct(F.col(ts).alias("ts"), F.col(value).alias("value"))).alias("_latest"))
+    return latest.select(*series, "_latest.ts", "_latest.value")
 
 
 def sum_by(latest: DataFrame, by: str = "pod", scale: float = MIB, name: str = "mib") -> DataFrame:
@@ -234,7 +234,7 @@ def gauge_ranking(
         F.col(value).alias("value"),
         F.explode(_expand_to_instants(us, start_us, end_us, look_us, step_us)).alias("_t"),
     ).where(_keep_instants(F.col("_t"), F.col("_us"), start_us, end_us, look_us))
-    latest = expanded.groupBy(*series, "_t").agg(F.max_by("value", "_us").alias("value"))
+    latest = expanded.groupBy(*series, "_t").agg(F.max(F.struct("_us", "value")).alias("_latest")).select(*series, "_t", "_latest.value")
     sums = latest.groupBy(by, "_t").agg((F.sum("value") / F.lit(float(scale))).alias("mib"))
     ranked = top_per_group(sums, "_t", [F.col("mib").desc(), F.col(by).asc()], k, rank="rank")
     return ranked.select(F.timestamp_micros("_t").alias("ts"), "rank", by, "mib")

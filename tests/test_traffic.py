@@ -145,3 +145,12 @@ def test_memory_peaks_of_made_up_samples(spark):
     samples = spark.createDataFrame(rows, "namespace string, pod string, container string, ts timestamp, value double")
     got = rows_of(series.peak_against_limit(series.select_series(samples, eq={"namespace": "default"}), {"redis": 256, "backend": 512}))
     assert_same_rows(got, [("", "redis", 256.0, early, 256, 100.0), ("p", "redis", 1.0, early, 256, 100 / 256)])
+
+
+def test_the_largest_of_several_latest_samples_counts(spark):
+    labels = ["namespace", "pod", "container", "node", "id"]
+    rows = [("n", "p", "c", "w", "/", START + timedelta(seconds=s), v) for s, v in ((10, 9.0), (20, 1.0), (20, 3.0), (20, 2.0))]
+    samples = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in labels) + ", ts timestamp, value double").repartition(4)
+    assert series.latest_sample(samples, "2026-03-02 08:01:00").first().value == 3.0
+    ranking = series.gauge_ranking(samples, "2026-03-02 08:01:00", "2026-03-02 08:01:00", scale=1.0)
+    assert [r.mib for r in ranking.collect()] == [3.0]
