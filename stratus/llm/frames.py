@@ -14,6 +14,19 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of integers from 0 up, all numbers up to it combined, such as their sum.
+
+    Every pass doubles how far back a place has looked, so the number of passes
+    grows with the logarithm of the length. Appending to an array step by step
+    would copy it each time.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(1)))).cast("int"))
+    distances = F.transform(steps, lambda k: F.pow(F.lit(2), k).cast("int"))
+    look = lambda done, back: F.transform(done, lambda n, i: combine(n, F.coalesce(F.get(done, i - back), F.lit(0))))
+    return F.aggregate(distances, numbers, look)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

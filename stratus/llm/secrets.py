@@ -16,9 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stratus.llm.frames import let
+from stratus.llm.frames import let, running
 
-SPAN = "array<struct<start:int, rank:int, end:int, kind:string>>"
+SPANS = "array<struct<start:int, rank:int, end:int, kind:string, value:string>>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,8 @@ FORMS = (
 )
 
 WINDOW = 20
+#: Characters per block of a text that is being masked.
+CUT = 1024
 #: Long strings of key characters that hold a letter and a digit.
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
@@ -53,23 +55,23 @@ ALLOWED = (
 
 
 def _spans(text: Column, form: Form, rank: int) -> Column:
-    """The places of a form's matches: each match's start is the length of the gaps and matches before it."""
+    """The places and values of a form's matches: each match ends where the gaps and matches up to it add up to."""
     sized = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(form.pattern), F.lit(0)).alias("found"),
         F.slice(F.split(text, form.pattern, -1), 1, F.regexp_count(text, F.lit(form.pattern))).alias("gap"),
         F.regexp_extract_all(text, F.lit(form.pattern), F.lit(form.group)).alias("value"),
     )
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(form.kind).alias("kind"))
-        kept = F.when(F.length(x["value"]) >= form.shortest, F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), kept.otherwise(state["spans"]).alias("spans"))
+    def place(matches: Column, ends: Column) -> Column:
+        spans = F.transform(matches, lambda x, i: F.struct(
+            (F.get(ends, i) - F.length(x["found"])).alias("start"), F.lit(rank).alias("rank"), F.get(ends, i).alias("end"),
+            F.lit(form.kind).alias("kind"), x["value"].alias("value"),
+        ))
+        return F.filter(spans, lambda s: F.length(s["value"]) >= form.shortest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    found = F.aggregate(sized, start, add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(form.pattern)), found).otherwise(F.array().cast(SPAN))
+    lengths = lambda matches: F.transform(matches, lambda x: F.length(x["gap"]) + F.length(x["found"]))
+    found = let(sized, lambda m: let(running(lengths(m), lambda total, n: total + n), lambda ends: place(m, ends)))
+    return F.when(F.regexp_like(text, F.lit(form.pattern)), found).otherwise(F.array().cast(SPANS))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -115,24 +117,42 @@ def find_secrets(text: Column) -> Column:
     known form. Null and empty texts give an empty array.
     """
     whole = F.coalesce(text, F.lit(""))
-    known = F.concat(*(_spans(whole, form, rank) for rank, form in enumerate(FORMS)))
-    guesses = _spans(whole, Form("entropy", CANDIDATE, 0, WINDOW), len(FORMS))
-    apart = lambda s, spans: ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    value = lambda s: F.substring(whole, s["start"] + 1, s["end"] - s["start"])
-    unknown = lambda spans: F.filter(guesses, lambda s: apart(s, spans) & _is_random(value(s)))
-    return let(known, lambda spans: F.array_sort(F.concat(spans, unknown(spans))))
+    forms = (*FORMS, Form("entropy", CANDIDATE, 0, WINDOW))
+    known = lambda s: s["rank"] < len(FORMS)
+
+    def choose(spans: Column, reach: Column) -> Column:
+        """Candidates don't overlap each other, so a known span that begins within one comes right after it."""
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
+        after = lambda i: F.coalesce(F.get(spans, i + 1)["start"], F.length(whole))
+        apart = lambda s, i: (before(i) <= s["start"]) & (s["end"] <= after(i))
+        return F.filter(spans, lambda s, i: known(s) | (apart(s, i) & _is_random(s["value"])))
+
+    spans = F.sort_array(F.concat(*(_spans(whole, form, rank) for rank, form in enumerate(forms))))
+    ends = lambda z: F.transform(z, lambda s: F.when(known(s), s["end"]).otherwise(0))
+    chosen = let(spans, lambda z: let(running(ends(z), F.greatest), lambda reach: choose(z, reach)))
+    return F.transform(chosen, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "rank", "end", "kind"))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with ``mark`` in place of every span; overlapping spans share one mark. Null stays null."""
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(gap, F.lit(mark)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    """``text`` with ``mark`` in place of every span; overlapping spans share one mark. Null stays null.
+
+    ``spans`` are in the order of their starts. The text is cut into blocks
+    first, as finding a place in a long text means walking to it.
+    """
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / CUT).cast("int"), F.floor(end / CUT).cast("int")
+        near = F.concat(F.get(blocks, first), F.coalesce(F.get(blocks, first + 1), F.lit("")))
+        around = F.when(last <= first + 1, near).otherwise(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""))
+        return F.when(start < end, F.substring(around, start % CUT + 1, end - start)).otherwise("")
+
+    def join(blocks: Column, reach: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
+        marked = F.transform(spans, lambda s, i: F.when(s["start"] >= before(i), F.concat(part(blocks, before(i), s["start"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(marked, ""), part(blocks, F.element_at(reach, -1), F.length(text)))
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}+"), F.lit(0))
+    reach = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(cut, lambda blocks: let(reach, lambda r: join(blocks, r)))).otherwise(text)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
