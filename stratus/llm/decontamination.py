@@ -1,15 +1,17 @@
 """Benchmark text inside training documents, found by a prefix-filtered containment join.
 
 A window is ten consecutive words of a benchmark item, or a whole shorter item.
-A document can hold a window only if it holds the window's rarest word, so each
-window is listed under that word alone. At each place where a document has a
-listed word, the window's place follows from the word's offset in it. If it fits
-between the document's ends, all its words are compared.
+A document can hold a window only if it holds the window's rarest word, so only
+the offsets at which a word is the rarest of some window are listed under it. At
+each place where a document has a listed word, each offset gives one range that
+could be a window. If it fits between the document's ends, all its words are
+looked up at once, however many windows or items share the word.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -23,7 +25,12 @@ BLOCK_CHARACTERS = 8_000_000
 _WORDS = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256)).lower()
 FOUND = "struct<n_words:long, spans:array<struct<start:int, end:int>>, items:array<string>>"
 
-Index = dict[bytes, list[tuple[int, list[bytes], str]]]
+
+class Index(NamedTuple):
+    """Windows with the items that hold them, and per word the ``(offset, length)`` pairs of windows it is the rarest of."""
+
+    places: dict[bytes, set[tuple[int, int]]]
+    windows: dict[tuple[bytes, ...], set[str]]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -32,31 +39,34 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def index_windows(items: list[tuple[str, str | None]], window: int = WINDOW) -> Index:
-    """List every window of the ``(id, text)`` items under its rarest word, with the word's offset in it.
+    """Gather the windows of the ``(id, text)`` items, each once, and where their rarest words are.
 
     Words are ranked by their count in the items; of equally rare ones the
     longest comes first.
     """
     texts = [(key, words_of(text)) for key, text in items]
     counts = Counter(w for _, words in texts for w in words)
-    index: Index = defaultdict(list)
+    places, windows = defaultdict(set), defaultdict(set)
     for key, words in texts:
         for start in range(max(1, len(words) - window + 1) if words else 0):
-            own = words[start: start + window]
-            at = min(range(len(own)), key=lambda i: (counts[own[i]], -len(own[i]), i))
-            index[own[at]].append((at, own, key))
-    return dict(index)
+            windows[tuple(words[start: start + window])].add(key)
+    for own in windows:
+        at = min(range(len(own)), key=lambda i: (counts[own[i]], -len(own[i]), i))
+        places[own[at]].add((at, len(own)))
+    return Index(dict(places), dict(windows))
 
 
 def find_windows(words: list[bytes], index: Index) -> tuple[list[tuple[int, int]], set[str]]:
     """The word ranges that windows cover in a document, merged, and the items they come from."""
-    found, items = set(), set()
-    for at in [i for i, w in enumerate(words) if w in index]:
-        for offset, own, key in index[words[at]]:
+    found, known = set(), set()
+    for at in [i for i, w in enumerate(words) if w in index.places]:
+        for offset, length in index.places[words[at]]:
             start = at - offset
-            if 0 <= start <= len(words) - len(own) and words[start: start + len(own)] == own:
-                found.add((start, start + len(own)))
-                items.add(key)
+            own = tuple(words[start: start + length]) if 0 <= start <= len(words) - length else ()
+            if own in index.windows:
+                found.add((start, start + length))
+                known.add(own)
+    items = set().union(*(index.windows[own] for own in known))
     merged: list[tuple[int, int]] = []
     for start, end in sorted(found):
         if merged and start <= merged[-1][1]:
