@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stratus.functions.numeric import bucket, ratio_half_up
 from stratus.operators import catalog as cat
-from stratus.operators import keywords, scores
+from stratus.operators import keywords, scores, search, similar
 from stratus.operators.ranking import above_group_mean, top_n, top_per_group
 from stratus.operators.tags import explode_tags, group_stats, tag_pairs
+from stratus.session import run_dir
 from stratus.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -296,3 +297,23 @@ def score_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def genre_keywords(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """What the summaries of each genre talk about: its most characteristic two-character terms."""
     return keywords.tag_keywords(raw_catalog(spark, source_dir), k)
+
+
+def similar_titles(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """What to watch next: the titles most like each title in directors, genres and countries."""
+    return similar.similar_titles(raw_catalog(spark, source_dir), k)
+
+
+def catalog_search_job(spark: SparkSession, source_dir: str, queries: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """Index the catalogue's titles and summaries, then return the best matches of each query.
+
+    ``queries`` has a column ``query``; by default the most voted titles are looked up.
+    Later searches can use the stored index through ``search.search``.
+    """
+    if queries is None:
+        voted = rated_catalog(spark, source_dir).where(F.col("rating_count") >= CLASSIC_VOTES)
+        queries = voted.select(F.col("title").alias("query"))
+    index = run_dir(spark, "search_index")
+    search.build_index(raw_catalog(spark, source_dir), index)
+    log.info("search index stored in %s", index)
+    return search.search(spark, index, queries, k)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratus.operators import availability
 from stratus.operators import series as ops
 from stratus.sources.tables import read_table
 
@@ -102,3 +103,13 @@ def memory_limit_headroom(spark: SparkSession, source_dir: str) -> DataFrame:
     """How close the web application's containers came to their memory limits."""
     samples = ops.select_series(memory_samples(spark, source_dir), eq={"namespace": "default"})
     return ops.peak_against_limit(samples, MEMORY_LIMITS)
+
+
+def node_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each node was down or out of reach, for how long, and whether it had rebooted."""
+    return availability.node_outages(cpu_samples(spark, source_dir))
+
+
+def workload_memory_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each workload cost the cluster in memory, in GiB-hours over all its pods."""
+    return availability.workload_memory_hours(memory_samples(spark, source_dir))
