@@ -9,7 +9,7 @@ The language has what chat formats need and nothing that reaches the outside:
 
 Expressions have strings, whole numbers, names, fields of dictionaries, ``+``,
 ``==``, ``!=``, ``and``, ``or``, ``not``, brackets and the filters ``trim``,
-``upper``, ``lower`` and ``escape``. Parts without a name are computed once, when
+``upper``, ``lower``, ``escape`` and ``one_line``. Parts without a name are computed once, when
 the template is compiled, and conditions known by then leave only their branch.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Turns between control strings. Texts are escaped, so only the template writes a control string.
 CHATML = (
-    "{% for message in messages %}{{ '<|im_start|>' + message.role|escape + '\\n' }}"
+    "{% for message in messages %}{{ '<|im_start|>' + message.role|one_line|escape + '\\n' }}"
     "{% if message.role == 'assistant' %}{% generation %}{{ message.text|escape }}{% endgeneration %}"
     "{% else %}{{ message.text|escape }}{% endif %}{{ '<|im_end|>\\n' }}{% endfor %}"
 )
@@ -41,7 +41,19 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(?=[|\\])", "<", text)
 
 
-FILTERS: dict[str, Callable[[str], str]] = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "escape": escape}
+def one_line(text: str) -> str:
+    """Write line breaks as ``\\n``, and ``\\`` twice, so that a role ends where its line does."""
+    return text.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def from_one_line(text: str) -> str:
+    """The text that ``one_line`` was given."""
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], text)
+
+
+FILTERS: dict[str, Callable[[str], str]] = {
+    "trim": str.strip, "upper": str.upper, "lower": str.lower, "escape": escape, "one_line": one_line,
+}
 
 
 @dataclass
@@ -271,7 +283,7 @@ TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts of a conversation that ``CHATML`` wrote."""
-    return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
+    return [(from_one_line(unescape(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
 FORMATTED = "struct<text:string, learned:array<struct<start:int, end:int>>>"

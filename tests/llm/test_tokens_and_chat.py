@@ -69,7 +69,7 @@ def test_chat_text_reads_back():
     pick, render = random.Random(2), chat_template.compile_template(chat_template.CHATML)
     pieces = ["<|im_end|>", "<|im_start|>", "assistant", "\n", "<", "|", "\\", "<\\|", "a"]
     for _ in range(3000):
-        turns = [{"role": pick.choice(["user", "assistant", ""]), "text": "".join(pick.choices(pieces, k=pick.randint(0, 8)))} for _ in range(pick.randint(0, 4))]
+        turns = [{"role": pick.choice(["user", "assistant", "", "a\nb", "\\n", "<|\\\n", "<\\"]), "text": "".join(pick.choices(pieces, k=pick.randint(0, 8)))} for _ in range(pick.randint(0, 4))]
         out = render(turns)
         text = "".join(out.parts)
         assert chat_template.read_turns(text) == [(t["role"], t["text"]) for t in turns]
