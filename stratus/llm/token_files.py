@@ -30,7 +30,7 @@ END = 2
 KNOWN_WORDS = 300_000
 #: Texts whose new words are encoded together.
 TEXTS = 500
-#: Letters that lower-casing and composing leave single letters.
+#: Letters that lower-casing turns into single letters, wherever they stand, and that composing leaves alone.
 LETTERS = re.compile("[a-zÀ-ÖØ-öø-\u012f\u0131-ɏЀ-ҁ一-龥]+")
 #: Marks after a word, which the tokenizer takes as a piece of their own.
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
@@ -51,7 +51,7 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_buffer(config)
         self.whole.encode_special_tokens = True
-        # Lower-case letters between blanks need none of the tokenizer's own cleaning and splitting.
+        # Lower-cased letters between blanks need none of the tokenizer's own cleaning and splitting.
         to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         splitting = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}
         plain = json.loads(config) | {"normalizer": None, "pre_tokenizer": splitting, "added_tokens": []}
@@ -85,7 +85,8 @@ class WordTokenizer:
                     marked.append((w, stem, w[len(stem):]))
             else:
                 others.add(w)
-        [joined] = self.letters.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)
+        # Until here only A-Z are lower-cased.
+        [joined] = self.letters.encode_batch_fast([b" ".join(letters).decode().lower()], add_special_tokens=False)
         ids = np.array(joined.ids, np.int32)
         ends, packed = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
         known.update(zip(letters, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))

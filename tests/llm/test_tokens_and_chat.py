@@ -44,6 +44,15 @@ def test_looked_up_words_equal_the_tokenizer():
         assert ids.tolist() == own.whole.encode(text, add_special_tokens=False).ids
 
 
+def test_capital_letters_equal_the_tokenizer():
+    """Every letter from Latin to Cyrillic and some beyond, alone, inside words and before marks."""
+    own = token_files.WordTokenizer(token_files.read_config())
+    letters = [c for c in map(chr, [*range(0x80, 0x530), *range(0x1E00, 0x2000), 0x212A, 0x4E2D]) if c.isalpha()]
+    some = [f"{c} {c}tre l{c} A{c}b{c}. {c}{c}!" for c in letters] + ["Élan élan ÉLAN! Ünder Äpfel, ÇA Жук"]
+    for text, ids in zip(some, own.encode(some), strict=True):
+        assert ids.tolist() == own.whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_documents_decode_to_their_text(documents, odd_docs, no_docs):
     ranks = byte_bpe.read_ranks()
     for docs in (documents, odd_docs, no_docs):
