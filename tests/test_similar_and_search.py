@@ -111,3 +111,9 @@ def test_empty_catalogue(spark):
     path = run_dir(spark, "index")
     search.build_index(rows, path)
     assert rows_of(search.search(spark, path, spark.createDataFrame([("a",)], "query string"))) == []
+
+
+def test_titles_are_not_dealt_by_their_features(spark, root):
+    """Windows and joins over millions of titles use one number for each list of features, not the list."""
+    plan = similar.similar_titles(q.raw_catalog(spark, f"{root}/sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(set" in plan and "hashpartitioning(features" not in plan
