@@ -82,8 +82,8 @@ def catalog_analysis_job(
     driver, and ``decade_mean`` is timed on the kept rated table. Call
     ``release`` when done.
 
-    One task reads each multi-line CSV file. With few large files, ``partitions``
-    says how many parts their rows are dealt into; without it they stay as read.
+    Large CSV files are read in parts. ``partitions`` says how many parts their
+    rows are dealt into; without it they stay as read.
     """
     raw = read_catalog_csv(spark, path)
     typed = cat.type_catalog(raw.repartition(partitions) if partitions else raw).persist(storage)
