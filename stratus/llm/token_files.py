@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -56,23 +57,36 @@ class WordTokenizer:
         splitting = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}
         plain = json.loads(config) | {"normalizer": None, "pre_tokenizer": splitting, "added_tokens": []}
         self.letters = Tokenizer.from_str(json.dumps(plain))
-        self.known: dict[bytes, bytes] = {}
+        # Splitting leaves an empty word before or after outer white space.
+        self.known: dict[bytes, bytes] = {b"": b""}
         self.older: dict[bytes, bytes] = {}
         vocabulary = self.whole.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each whole text, as the tokenizer itself would give them."""
-        split = [t.encode().lower().split() for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
+    def encode(self, texts: list[str] | pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text, as the tokenizer itself would give them. A null text has none."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string()).fill_null("")))
+        # Each distinct word is looked up once; Arrow puts the ids in the order of the text.
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        packed = self._look_up(distinct)
+        ends = np.cumsum(np.fromiter(chain([0], map(len, packed)), np.int64, len(packed) + 1)) // 4
+        ids_of = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        ids = ids_of.take(words.indices)
+        limits = ids.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        values = ids.values.to_numpy()
+        return [values[a:b] for a, b in zip(limits[:-1], limits[1:], strict=True)]
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        new = {w for w in words if w not in self.known}
         if new and len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
-            new = set(chain.from_iterable(split))
+            self.older, self.known = self.known, {b"": b""}
+            new = set(words) - {b""}
         met_again = new & self.older.keys()
         self.known.update((w, self.older[w]) for w in met_again)
         self._learn(new - met_again)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [self.known[w] for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
         known, letters, marked, others = self.known, {}, [], set()
@@ -117,8 +131,7 @@ def write_tokens(docs: DataFrame, path: str, config: bytes, key: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, start = _tokenizer(config), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            groups = (own.encode(texts[i: i + TEXTS]) for i in range(0, len(texts), TEXTS))
+            groups = (own.encode(batch.column(1).slice(i, TEXTS)) for i in range(0, batch.num_rows, TEXTS))
             ids = [np.append(row, np.int32(END)) for row in chain.from_iterable(groups)]
             ends = start + np.cumsum([len(x) for x in ids], dtype=np.int64)
             starts = np.concatenate([[start], ends[:-1]]).astype(np.int64)[: len(ids)]

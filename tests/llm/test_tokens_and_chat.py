@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ def test_looked_up_words_equal_the_tokenizer():
         assert ids.tolist() == own.whole.encode(text, add_special_tokens=False).ids
 
 
+def test_a_slice_of_an_arrow_column_is_encoded():
+    own = token_files.WordTokenizer(token_files.read_config())
+    some = ["not in the slice", " \t two  blanks\n", None, "", "\x0b\r\x0c", "blanks two", "two\u3000two\x1ftwo", "nor this"]
+    ids = own.encode(pa.array(some).slice(1, 6))
+    assert [x.tolist() for x in ids] == [own.whole.encode(t or "", add_special_tokens=False).ids for t in some[1:7]]
+
+
 def test_capital_letters_equal_the_tokenizer():
     """Every letter from Latin to Cyrillic and some beyond, alone, inside words and before marks."""
     own = token_files.WordTokenizer(token_files.read_config())
